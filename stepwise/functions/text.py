@@ -134,16 +134,16 @@ def terms(c: Column | str) -> Column:
 # Reference SQL (DuckDB dialect) for the text columns of career_steps.
 
 # Python's whitespace (str.isspace) spelled out for RE2.
-_WS = (r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+RE2_WHITESPACE = (r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
        r"\x{202f}\x{205f}\x{3000}]")
-_NOT_WORD = _WS.replace("[", "[^a-z0-9", 1)
+_NOT_WORD = RE2_WHITESPACE.replace("[", "[^a-z0-9", 1)
 _STOPS = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 
 
 def normalize_text_sql(expr: str) -> str:
     """DuckDB expression equal to :func:`normalize_text` of ``expr``."""
     kept = f"regexp_replace(lower(coalesce({expr}, '')), '{_NOT_WORD}', '', 'g')"
-    words = f"string_split_regex({kept}, '{_WS}+')"
+    words = f"string_split_regex({kept}, '{RE2_WHITESPACE}+')"
     keep = f"list_filter({words}, lambda w: length(w) > 1 AND NOT list_contains({_STOPS}, w))"
     return f"array_to_string({keep}, ' ')"
 
@@ -169,7 +169,7 @@ STRIP_PREFIX_SQL = f"""
 SELECT row_id,
        CASE WHEN instr(job_description_cp, ':') > 0
             THEN regexp_replace(substr(job_description_cp, instr(job_description_cp, ':') + 1),
-                                '^{_WS}+|{_WS}+$', '', 'g') END AS body
+                                '^{RE2_WHITESPACE}+|{RE2_WHITESPACE}+$', '', 'g') END AS body
 FROM career_steps
 """
 

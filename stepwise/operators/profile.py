@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepwise.functions.text import strip_ws
+from stepwise.functions.text import RE2_WHITESPACE, strip_ws
 from stepwise.operators.ranking import global_row_number
 
 SPLIT_RANK = {"train": 0, "validation": 1, "test": 2}
@@ -267,10 +267,7 @@ SELECT split, coalesce(n_entities, 0) AS n_entities, coalesce(n_single, 0) AS n_
 FROM rep FULL JOIN nul USING (split)
 """
 
-# Python's whitespace (str.isspace) spelled out for RE2.
-_WS = (r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
-       r"\x{202f}\x{205f}\x{3000}]")
-_STRIP = f"'^{_WS}+|{_WS}+$'"
+_STRIP = f"'^{RE2_WHITESPACE}+|{RE2_WHITESPACE}+$'"
 
 TAXONOMY_COVERAGE_SQL = f"""
 WITH s1 AS (SELECT preferred_label AS raw,

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions import text
+from stepwise.operators import features as FE
 from stepwise.operators import metrics as M
 from stepwise.operators import profile as P
 from stepwise.operators import samples as S
 from stepwise.operators import selection as SEL
 from stepwise.operators import sequences as Q
+from stepwise.operators import taxonomy as TA
 from stepwise.operators import vocab as V
+from stepwise.session import work_path
 from stepwise.sources.tables import Tables
 
 
@@ -323,3 +326,86 @@ def best_epoch_by_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return SEL.best_config(early_stop(spark, data_dir))
 
+
+
+# ------------------------------------------------------------- item features
+
+def first_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.first_description(_t(spark, data_dir).career_steps)
+
+
+def _item_features(spark: SparkSession, data_dir: str) -> FE.ItemFeatures:
+    steps = _t(spark, data_dir).career_steps
+    return FE.ItemFeatures(steps, V.item_vocabulary(steps).persist())
+
+
+def align_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    steps = _t(spark, data_dir).career_steps
+    return FE.align_descriptions(V.item_vocabulary(steps), FE.first_description(steps))
+
+
+def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _item_features(spark, data_dir).weights
+
+
+def mean_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _item_features(spark, data_dir).mean_table()
+
+
+def item_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _item_features(spark, data_dir).table()
+
+
+def gather_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    steps = _t(spark, data_dir).career_steps
+    feats = FE.ItemFeatures(steps, V.item_vocabulary(steps).persist())
+    samples = S.make_item_samples(steps, feats.vocab)
+    return FE.gather_features(samples, feats.table())
+
+
+# ------------------------------------------------------------------ taxonomy
+
+def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.cluster_members(_t(spark, data_dir).label_groups)
+
+
+def cluster_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    rep = S.representative_text(S.filter_usable_rows(t.career_steps))
+    return TA.cluster_preview(t.label_groups, rep)
+
+
+def write_cluster_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Writes the report text file (to ``out_path`` or a fresh folder below the
+    checkpoint root) and returns its lines."""
+    lines = TA.cluster_report_lines(_t(spark, data_dir).label_groups)
+    TA.write_cluster_report(lines, out_path or work_path(spark, "cluster_report", unique=True))
+    return lines
+
+
+def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return TA.name_clusters(t.cluster_notes, S.class_domain(t.label_groups))
+
+
+def assign_nearest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return TA.assign_nearest_cluster(t.label_vectors, t.label_groups)
+
+
+def elbow_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return TA.elbow_k(TA.modulo_inertia_curve(t.label_vectors, t.label_groups))
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.kmeans_sweep(_t(spark, data_dir).label_vectors)
+
+
+def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 30,
+                  out_path: str | None = None) -> DataFrame:
+    """Clusters the label vectors, writes the label-to-cluster table and returns it."""
+    assigned = TA.kmeans_assign(_t(spark, data_dir).label_vectors, k)
+    path = out_path or work_path(spark, "label_clusters", unique=True)
+    assigned.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

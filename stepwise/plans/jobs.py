@@ -409,3 +409,4 @@ def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 30,
     path = out_path or work_path(spark, "label_clusters", unique=True)
     assigned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+

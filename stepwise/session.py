@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "stepwise",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings the library's jobs are tuned for.
 
     AQE stays on so shuffles coalesce and skewed joins are split at run time.
@@ -26,9 +27,12 @@ def build_session(master: str | None = None, app_name: str = "stepwise",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -21,7 +21,10 @@ from stepwise.operators import sequences as Q
 from stepwise.operators import taxonomy as TA
 from stepwise.operators import vocab as V
 from stepwise.session import work_path
-from stepwise.sources.tables import Tables
+from stepwise.sources import csv_stage as CSV
+from stepwise.sources import history_table as HT
+from stepwise.sources import ingest as ING
+from stepwise.sources.tables import Tables, table_path
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -410,3 +413,32 @@ def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 30,
     assigned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+
+# ------------------------------------------------------------ sources, sinks
+
+def ingest_career_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    base = out_dir or work_path(spark, "ingest", unique=True)
+    return ING.ingest_career_steps(spark, table_path(data_dir, "career_steps"),
+                                   f"{base}/steps", f"{base}/quarantine")
+
+
+def stage_splits_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    path = out_dir or work_path(spark, "staged_csv", unique=True)
+    CSV.write_splits_csv(_t(spark, data_dir).career_steps, path)
+    return CSV.read_splits_csv(spark, path)
+
+
+def dedupe_career_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    path = out_dir or work_path(spark, "dedupe", unique=True)
+    return HT.write_deduplicated(_t(spark, data_dir).career_steps, path)
+
+
+def upsert_career_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the step table into a current-history table, then merge the same
+    delivery again; the second merge changes nothing."""
+    table = HT.HistoryTable(spark, out_dir or work_path(spark, "history", unique=True))
+    steps = _t(spark, data_dir).career_steps
+    table.merge(steps)
+    table.merge(steps)
+    return table.current()

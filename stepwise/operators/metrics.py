@@ -102,9 +102,13 @@ def classification_report(preds: DataFrame, k: int = NUM_CLASSES,
                           group: list[str] = GROUP) -> DataFrame:
     """Precision, recall, F1 and support for every class 0..K-1 per group;
     0 wherever a denominator is 0."""
-    cells = confusion_cells(preds, group)
-    tp = cells.where(F.col("actual") == F.col("predicted")).select(
-        *group, F.col("actual").alias("class_id"), F.col("n").alias("tp"))
+    return report_from_cells(confusion_cells(preds, group), k, group)
+
+
+def report_from_cells(cells: DataFrame, k: int = NUM_CLASSES, group: list[str] = GROUP) -> DataFrame:
+    """The per-class report computed from (group, actual, predicted, n) cells."""
+    tp = cells.where(F.col("actual") == F.col("predicted")).groupBy(
+        *group, F.col("actual").alias("class_id")).agg(F.sum("n").alias("tp"))
     support = cells.groupBy(*group, F.col("actual").alias("class_id")).agg(
         F.sum("n").alias("support"))
     predicted = cells.groupBy(*group, F.col("predicted").alias("class_id")).agg(
@@ -123,6 +127,21 @@ def classification_report(preds: DataFrame, k: int = NUM_CLASSES,
     return scored.select(*group, "class_id", "precision", "recall", f1.alias("f1"), "support")
 
 
+def history_from_cells(cells: DataFrame, k: int = NUM_CLASSES, group: list[str] = GROUP) -> DataFrame:
+    """training_history from cells that also carry ``nll`` (the summed loss of
+    the cell's samples), so partial cells of many batches can be summed first."""
+    report = report_from_cells(cells, k, group)
+    f1s = report.groupBy(*group).agg(
+        F.avg("f1").alias("macro_f1"),
+        F.coalesce(F.try_divide(F.sum(F.col("f1") * F.col("support")),
+                                F.sum("support").cast("double")), F.lit(0.0)).alias("weighted_f1"))
+    base = cells.groupBy(*group).agg(
+        F.sum("n").alias("n"), (F.sum("nll") / F.sum("n")).alias("loss"),
+        (F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0))
+         / F.sum("n")).alias("accuracy"))
+    return base.join(f1s, group).select(*group, "n", "loss", "accuracy", "macro_f1", "weighted_f1")
+
+
 def macro_metrics(report: DataFrame, group: list[str] = GROUP) -> DataFrame:
     return report.groupBy(*group).agg(F.avg("precision").alias("precision"),
                                       F.avg("recall").alias("recall"), F.avg("f1").alias("f1"))

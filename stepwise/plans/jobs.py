@@ -25,6 +25,8 @@ from stepwise.sources import csv_stage as CSV
 from stepwise.sources import history_table as HT
 from stepwise.sources import ingest as ING
 from stepwise.sources.tables import Tables, table_path
+from stepwise.streaming import scores as SC
+from stepwise.streaming import steps as ST
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -442,3 +444,37 @@ def upsert_career_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     table.merge(steps)
     table.merge(steps)
     return table.current()
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_path(spark, "streams", name, unique=True)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "item_frequency")
+    return ST.stream_item_frequency(spark, table_path(data_dir, "career_steps"), sink, ckpt)
+
+
+def stream_career_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "career_steps")
+    return ST.stream_career_steps(spark, table_path(data_dir, "career_steps"), sink, ckpt)
+
+
+def stream_career_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "career_sequences")
+    return ST.stream_career_sequences(spark, table_path(data_dir, "career_steps"), sink, ckpt)
+
+
+def stream_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "training_history")
+    return SC.stream_training_history(spark, table_path(data_dir, "scored_samples"), sink, ckpt)
+
+
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stepwise.plans.training import cluster_bundle
+    sink, ckpt = _stream_dirs(spark, "request_scores")
+    return SC.score_request_stream(spark, table_path(data_dir, "prediction_requests"),
+                                   cluster_bundle(spark, data_dir), sink, ckpt)

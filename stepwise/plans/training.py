@@ -25,18 +25,22 @@ DEFAULT_GRID = [NC.ClusterConfig(reg_param=r, recency_cap=c) for r in (0.01, 0.1
 
 
 class ClusterData:
-    """Samples, class weights and names of the next-cluster job over one folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        t = Tables(spark, data_dir)
+    """Samples, class weights and names of the next-cluster job."""
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
+                 steps: DataFrame | None = None, label_groups: DataFrame | None = None,
+                 notes: DataFrame | None = None):
+        if data_dir is not None:
+            t = Tables(spark, data_dir)
+            steps, label_groups, notes = t.career_steps, t.label_groups, t.cluster_notes
         # Materialized once in the checkpoint folder: every fit and score below
         # reads them back instead of re-running (and re-planning) the build.
-        self.samples = S.make_text_samples(t.career_steps, t.label_groups).checkpoint()
-        self.domain = S.class_domain(t.label_groups).checkpoint()
+        self.samples = S.make_text_samples(steps, label_groups).checkpoint()
+        self.domain = S.class_domain(label_groups).checkpoint()
         self.k = self.domain.count()
         self.counts = S.class_counts(self.samples).checkpoint()
         self.weights = S.class_weights(self.domain, self.counts).checkpoint()
-        self.names = TA.name_clusters(t.cluster_notes, self.domain)
+        self.names = TA.name_clusters(notes, self.domain)
         self.train = self.samples.where(F.col("split") == "train")
         self.held_out = self.samples.where(F.col("split").isin("validation", "test"))
 
@@ -133,10 +137,12 @@ def score_sequences(spark: SparkSession, data_dir: str, bundle: str | None = Non
 # ------------------------------------------------------------------ next item
 
 class ItemData:
-    """Vocabulary, features and samples of the next-item job over one folder."""
+    """Vocabulary, features and samples of the next-item job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: NI.ItemConfig):
-        steps = Tables(spark, data_dir).career_steps
+    def __init__(self, spark: SparkSession, data_dir: str | None, cfg: NI.ItemConfig,
+                 steps: DataFrame | None = None):
+        if data_dir is not None:
+            steps = Tables(spark, data_dir).career_steps
         # Checkpointed tables: later fits read them back with short plans.
         self.vocab = V.item_vocabulary(steps).checkpoint()
         self.unknown = V.unknown_id(self.vocab)

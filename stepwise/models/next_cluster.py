@@ -31,7 +31,7 @@ class ClusterConfig:
     elastic_net: float = 0.0
     recency_cap: int = 3
     hash_bits: int = 14
-    max_iter: int = 60
+    max_iter: int = 20
 
 
 def step_terms(tokens: Column | str, recency_cap: int) -> Column:

@@ -9,6 +9,7 @@ to every task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +66,9 @@ def global_row_number(df: DataFrame, order_cols: list[str], name: str = "rn",
     n = 4 * _parallelism(df, partitions)
     group_cols = list(group_cols or [])
     keys = group_cols + list(order_cols)
+    # Counting and sampling the cut points read the input twice more; keep it
+    # cached (memory, spilling to disk) so the upstream plan runs once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     bucketed = df.withColumn("_b", order_buckets(df, keys, n))
     counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stepwise.functions.text import (CLS, SEP, combine_text, combine_text_sql, normalize_text,
                                      normalize_text_sql, tokenize, tokenize_sql)
-from stepwise.operators.ranking import global_row_number
-from stepwise.operators.sequences import build_sequences, segment_on_reset
+from stepwise.operators.ranking import global_row_number, running_count
+from stepwise.operators.sequences import build_sequences
 from stepwise.operators.vocab import ITEM_VOCABULARY_SQL, real_items, unknown_id
 
 
@@ -40,28 +40,26 @@ def representative_text(usable: DataFrame) -> DataFrame:
 def make_text_samples(steps: DataFrame, label_groups: DataFrame, null_text: str = "") -> DataFrame:
     """Segments of 2+ rows to (tokens of the earlier steps, cluster of the last).
 
-    Each row is tokenized where it lies; the segment then concatenates its
-    rows' tokens with '<sep>' between steps and '<cls>' in front, which equals
-    tokenizing the ' <sep> '-joined text. Segments whose last label has no
-    cluster are dropped. sample_id is the segment's first row_id.
+    Rows are cut into file-order segments (a new one at every step 0); each
+    segment joins its earlier rows' texts with ' <sep> ', tokenizes the result
+    once and puts '<cls>' in front. Segments whose last label has no cluster
+    are dropped. sample_id is the segment's first row_id.
     """
-    text = tokenize(combine_text("job_title_occ", "job_description_cp", null_text))
     rows = steps.select("row_id", "split", "experience_order", "preferred_label",
-                        text.alias("tokens"))
-    seg = segment_on_reset(rows, keep=["preferred_label", "tokens"])
-    grouped = (seg.where(F.col("seg_len") >= 2)
-                  .groupBy("split", "segment_id")
-                  .agg(F.array_sort(F.collect_list(F.struct(
-                      F.col("pos").alias("p"), F.col("tokens").alias("t"),
-                      F.col("preferred_label").alias("l")))).alias("_a")))
-    body = F.flatten(F.transform(
-        F.slice("_a", 1, F.size("_a") - 1),
-        lambda x, i: F.when(i == 0, x["t"]).otherwise(F.concat(F.array(F.lit(SEP)), x["t"]))))
+                        combine_text("job_title_occ", "job_description_cp", null_text).alias("text"))
+    marked = running_count(rows, ["split"], "row_id",
+                           F.coalesce(F.col("experience_order") == 0, F.lit(False)), "_seg")
+    grouped = (marked.groupBy("split", "_seg")
+                     .agg(F.min("row_id").alias("sample_id"),
+                          F.array_sort(F.collect_list(F.struct(
+                              F.col("row_id").alias("o"), F.col("text").alias("t"),
+                              F.col("preferred_label").alias("l")))).alias("_a"))
+                     .where(F.size("_a") >= 2))
+    joined = F.array_join(F.transform(F.slice("_a", 1, F.size("_a") - 1), lambda x: x["t"]),
+                          f" {SEP} ")
     samples = grouped.select(
-        F.col("segment_id").alias("sample_id"), "split",
-        F.concat(F.array(F.lit(CLS)), body).alias("tokens"),
-        F.element_at("_a", -1)["l"].alias("_last"),
-        F.size("_a").cast("int").alias("n_steps"))
+        "sample_id", "split", F.concat(F.array(F.lit(CLS)), tokenize(joined)).alias("tokens"),
+        F.element_at("_a", -1)["l"].alias("_last"), F.size("_a").cast("int").alias("n_steps"))
     clusters = label_groups.select(F.col("preferred_label").alias("_last"),
                                    F.col("cluster_id").alias("target"))
     return samples.join(clusters, "_last").select("sample_id", "split", "tokens", "target",

@@ -20,7 +20,7 @@ from stepwise.operators import selection as SEL
 from stepwise.operators import sequences as Q
 from stepwise.operators import taxonomy as TA
 from stepwise.operators import vocab as V
-from stepwise.session import work_path
+from stepwise.session import materialize, work_path
 from stepwise.sources import csv_stage as CSV
 from stepwise.sources import history_table as HT
 from stepwise.sources import ingest as ING
@@ -196,7 +196,7 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = make_text_samples(spark, data_dir)
+    samples = materialize(make_text_samples(spark, data_dir))
     vocab = V.token_vocabulary(samples.where(F.col("split") == "train"))
     return V.encode_tokens(samples, vocab)
 
@@ -211,7 +211,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels, samples, classes and tokens left after each stage of the
     next-cluster sample build."""
     t = _t(spark, data_dir)
-    samples = S.make_text_samples(t.career_steps, t.label_groups)
+    samples = materialize(S.make_text_samples(t.career_steps, t.label_groups))
     train = samples.where(F.col("split") == "train")
 
     def one(stage: str, df: DataFrame) -> DataFrame:

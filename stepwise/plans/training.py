@@ -16,7 +16,7 @@ from stepwise.operators import features as FE
 from stepwise.operators import samples as S
 from stepwise.operators import taxonomy as TA
 from stepwise.operators import vocab as V
-from stepwise.session import work_path
+from stepwise.session import materialize, work_path
 from stepwise.sources.tables import Tables
 
 _BUNDLES: dict[tuple[str, str], str] = {}
@@ -35,11 +35,11 @@ class ClusterData:
             steps, label_groups, notes = t.career_steps, t.label_groups, t.cluster_notes
         # Materialized once in the checkpoint folder: every fit and score below
         # reads them back instead of re-running (and re-planning) the build.
-        self.samples = S.make_text_samples(steps, label_groups).checkpoint()
-        self.domain = S.class_domain(label_groups).checkpoint()
+        self.samples = materialize(S.make_text_samples(steps, label_groups))
+        self.domain = materialize(S.class_domain(label_groups))
         self.k = self.domain.count()
-        self.counts = S.class_counts(self.samples).checkpoint()
-        self.weights = S.class_weights(self.domain, self.counts).checkpoint()
+        self.counts = materialize(S.class_counts(self.samples))
+        self.weights = materialize(S.class_weights(self.domain, self.counts))
         self.names = TA.name_clusters(notes, self.domain)
         self.train = self.samples.where(F.col("split") == "train")
         self.held_out = self.samples.where(F.col("split").isin("validation", "test"))
@@ -144,15 +144,15 @@ class ItemData:
         if data_dir is not None:
             steps = Tables(spark, data_dir).career_steps
         # Checkpointed tables: later fits read them back with short plans.
-        self.vocab = V.item_vocabulary(steps).checkpoint()
+        self.vocab = materialize(V.item_vocabulary(steps))
         self.unknown = V.unknown_id(self.vocab)
         feats = FE.ItemFeatures(steps, self.vocab)
-        self.table = feats.table().checkpoint()
+        self.table = materialize(feats.table())
         self.dim = len(feats.terms)
         samples = S.make_item_samples(steps, self.vocab)
-        self.feats = NI.sample_features(samples, self.table, self.dim, cfg.hash_slots).checkpoint()
+        self.feats = materialize(NI.sample_features(samples, self.table, self.dim, cfg.hash_slots))
         self.train = self.feats.where(F.col("split") == "train")
-        self.classes = NI.class_index(self.train, self.unknown).checkpoint()
+        self.classes = materialize(NI.class_index(self.train, self.unknown))
 
 
 def _accuracy(scored: DataFrame, split: str) -> float:

@@ -80,3 +80,14 @@ def is_local(path: str) -> bool:
 
 def exists_local(path: str) -> bool:
     return is_local(path) and os.path.exists(local_path(path))
+
+
+def materialize(df):
+    """Compute ``df`` once, save it in the checkpoint folder and return a
+    DataFrame reading the saved copy: later jobs start from the saved rows
+    (short plans, nothing recomputed, and safe when executors are lost)."""
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

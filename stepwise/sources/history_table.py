@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,14 @@ class HistoryTable:
     Layout below ``path``:
       log/delivery=<id>/   every merged row once (a delivery's new rows)
       current/bucket=<b>/  per key: the winning row and its number of versions
+      done/delivery=<id>/  marker written once a delivery is fully merged
 
     ``current`` is a pure function of ``log``: the latest loaded_at wins, ties
     to the larger row_id, and versions counts distinct row ids. A merge writes
     the delivery's new rows into its own log folder (overwritten on a rerun, so
     a crash mid-write is repaired by running the delivery again), then rebuilds
-    only the buckets the delivery touches.
+    only the buckets the delivery touches. A delivery whose marker exists is
+    skipped, so rerunning a finished delivery costs one small read.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
@@ -55,7 +58,7 @@ class HistoryTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/log")
-        except Exception:
+        except AnalysisException:
             return None
 
     def merge(self, delivery: DataFrame) -> None:
@@ -67,6 +70,9 @@ class HistoryTable:
             rows.unpersist()
             return
         delivery_id = f"{fingerprint['n']}_{fingerprint['h']}".replace("-", "m")
+        if delivery_id in self._done():
+            rows.unpersist()
+            return
         log = self._log()
         new = rows
         if log is not None:
@@ -76,8 +82,17 @@ class HistoryTable:
             .parquet(f"{self.path}/log/delivery={delivery_id}"))
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         self._rebuild(touched)
+        self.spark.createDataFrame([(delivery_id,)], "id string").write.mode("overwrite") \
+            .parquet(f"{self.path}/done/delivery={delivery_id}")
         rows.unpersist()
 
+    def _done(self) -> set[str]:
+        try:
+            return {r[0] for r in self.spark.read.parquet(f"{self.path}/done")
+                    .select("id").distinct().collect()}
+        except AnalysisException:
+            return set()
+
     def _rebuild(self, buckets: list[int]) -> None:
         log = self.spark.read.parquet(f"{self.path}/log").where(F.col("bucket").isin(buckets))
         winner = F.max(F.struct("loaded_at", "row_id", "preferred_label", "job_title_occ",

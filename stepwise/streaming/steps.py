@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stepwise.sources.history_table import CONTENT, OUT
 from stepwise.sources.tables import CAREER_STEPS
@@ -39,48 +36,22 @@ def stream_career_steps(spark: SparkSession, source: str, sink: str, checkpoint:
     return latest_per_key(spark, sink, CONTENT).select(*OUT, "copies")
 
 
-_SEQ_OUT = T.StructType([
-    T.StructField("entity_id", T.LongType()), T.StructField("split", T.StringType()),
-    T.StructField("items", T.ArrayType(T.StringType())), T.StructField("n_steps", T.IntegerType()),
-    T.StructField("last_loaded_at", T.TimestampNTZType()),
-])
-_SEQ_STATE = T.StructType([
-    T.StructField("steps", T.ArrayType(T.LongType())), T.StructField("rows", T.ArrayType(T.LongType())),
-    T.StructField("titles", T.ArrayType(T.StringType())), T.StructField("splits", T.ArrayType(T.StringType())),
-    T.StructField("loaded", T.ArrayType(T.TimestampNTZType())),
-])
-
-
-def _update_history(key, batches, state):
-    """Merge a person's new rows into its stored rows and emit the history."""
-    if state.exists:
-        steps, rows, titles, splits, loaded = state.get
-        old = pd.DataFrame({"experience_order": list(steps), "row_id": list(rows),
-                            "job_title_cp": list(titles), "split": list(splits),
-                            "loaded_at": list(loaded)})
-    else:
-        old = None
-    frames = [b for b in batches] + ([old] if old is not None else [])
-    allrows = pd.concat(frames, ignore_index=True).drop_duplicates("row_id")
-    allrows = allrows.sort_values(["experience_order", "row_id"], kind="mergesort")
-    titles = [None if pd.isna(t) else t for t in allrows["job_title_cp"]]
-    state.update((allrows["experience_order"].astype("int64").tolist(),
-                  allrows["row_id"].astype("int64").tolist(), titles,
-                  allrows["split"].tolist(), list(pd.to_datetime(allrows["loaded_at"]))))
-    yield pd.DataFrame({"entity_id": [int(key[0])], "split": [min(allrows["split"])],
-                        "items": [titles], "n_steps": [len(titles)],
-                        "last_loaded_at": [pd.to_datetime(allrows["loaded_at"]).max()]})
-
-
 def stream_career_sequences(spark: SparkSession, source: str, sink: str, checkpoint: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """Keep each person's ordered title history current; a late row takes its
-    ordered place. The per-person rows are the query's state."""
+    ordered place. Each person's rows are the state of a streaming
+    aggregation keyed by person (kept in the checkpointed state store); every
+    batch re-emits the persons it touched with their re-sorted history."""
     rows = read_stream(spark, source, CAREER_STEPS, files_per_batch).where(
-        F.col("experience_order").isNotNull()).select(
-        "person_id", "experience_order", "row_id", "job_title_cp", "split", "loaded_at")
-    histories = rows.groupBy("person_id").applyInPandasWithState(
-        _update_history, _SEQ_OUT, _SEQ_STATE, "update", GroupStateTimeout.NoTimeout)
+        F.col("experience_order").isNotNull())
+    state = rows.groupBy(F.col("person_id").alias("entity_id")).agg(
+        F.min("split").alias("split"),
+        F.collect_list(F.struct(F.col("experience_order").alias("s"), F.col("row_id").alias("o"),
+                                F.col("job_title_cp").alias("v"))).alias("_rows"),
+        F.max("loaded_at").alias("last_loaded_at"))
+    histories = state.select(
+        "entity_id", "split", F.transform(F.array_sort("_rows"), lambda x: x["v"]).alias("items"),
+        F.size("_rows").cast("int").alias("n_steps"), "last_loaded_at")
     run_until_caught_up(histories, sink, checkpoint)
     return latest_per_key(spark, sink, ["entity_id"]).select(
         "entity_id", "split", "items", "n_steps", "last_loaded_at")

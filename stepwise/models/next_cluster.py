@@ -23,6 +23,7 @@ from stepwise.functions.arrays import top_k
 from stepwise.functions.text import SEP, serialize_history
 from stepwise.models.bundle import load_bundle, save_bundle
 from stepwise.operators import metrics as M
+from stepwise.session import spread
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,7 @@ def predict_requests(model: PipelineModel, cfg: ClusterConfig, k: int, requests:
     The ranking happens inside each row; only the K-row name table is joined."""
     samples = requests.select("request_id", "top_k",
                               serialize_history("history").alias("tokens"))
-    scored = model.transform(_with_terms(samples, cfg)).select(
+    scored = model.transform(_with_terms(spread(samples, "request_id"), cfg)).select(
         "request_id", "top_k", vector_to_array("prob").alias("probs"))
     want = F.least(F.coalesce(F.col("top_k"), F.lit(default_k)), F.lit(k))
     ranked = scored.select("request_id", F.explode(top_k("probs", want)).alias("t")).select(

@@ -91,3 +91,13 @@ def materialize(df):
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
     return saved
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` by ``keys`` over every task slot of the cluster.
+
+    Used before per-row heavy work (scoring a wide model): the inputs are
+    often small in bytes, so adaptive execution would otherwise coalesce them
+    into a handful of tasks. An explicit partition count is kept as given."""
+    sc = df.sparkSession.sparkContext
+    return df.repartition(max(1, sc.defaultParallelism), *keys)

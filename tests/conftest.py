@@ -45,6 +45,14 @@ def duck(sf_dir):
     return con
 
 
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="stepwise-test-")

@@ -224,17 +224,18 @@ def _updated_filter(key, lines: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFr
 def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """Remove from every text the lines that ``index`` drops from its document.
 
-    Returns ``doc_id``, ``n_lines`` (before), ``n_dropped`` and ``text``. A
-    null or empty text has one empty line; a row without doc_id keeps all its
-    lines; rows that repeat a doc_id all lose the document's dropped lines;
-    other columns are ignored.
+    Returns the columns of ``docs`` in a struct ``row``, ``n_lines`` (before),
+    ``n_dropped`` and ``text``, one row per input row. A null or empty text has
+    one empty line; a row without doc_id keeps all its lines; rows that repeat a
+    doc_id all lose the document's dropped lines.
     """
     lines = F.split("text", "\n", -1)
-    keys = lambda line: _line_keys(F.array(line), index.min_chars)[0]
-    stay = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("dropped", keys(line)), F.lit(False)))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    key = lambda line: _line_keys(F.array(line), index.min_chars)[0]
+    stay = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("dropped", key(line)), F.lit(False)))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"),
+                        F.coalesce("text", F.lit("")).alias("text"))
             .join(index.dropped(), "doc_id", "left")
-            .select("doc_id", "text", "dropped", F.when(F.col("dropped").isNotNull(), stay).alias("stay"))
-            .select("doc_id", F.size(lines).cast("long").alias("n_lines"),
+            .select("row", "text", F.when(F.col("dropped").isNotNull(), stay).alias("stay"))
+            .select("row", F.size(lines).cast("long").alias("n_lines"),
                     F.coalesce(F.size(lines) - F.size("stay"), F.lit(0)).cast("long").alias("n_dropped"),
                     F.coalesce(F.array_join("stay", "\n"), "text").alias("text")))

@@ -37,7 +37,8 @@ def test_lines_and_their_return_after_a_deletion(spark, odd_documents, no_docume
     index = LineIndex(spark, work_path(spark, "test_lines", unique=True), shards=3)
     index.insert(odd_documents.where("doc_id < 60"))
     index.insert(odd_documents.where("doc_id >= 60 or doc_id is null"))
-    result = lambda docs: sorted(map(tuple, drop_repeated_lines(docs, index).collect()), key=str)
+    result = lambda docs: sorted(map(tuple, drop_repeated_lines(docs, index)
+                                             .select("row.doc_id", "n_lines", "n_dropped", "text").collect()), key=str)
     expected = lines_left(rows, rows)
     assert sum(r[2] for r in expected) > 30
     assert result(odd_documents) == expected

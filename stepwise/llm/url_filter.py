@@ -58,7 +58,7 @@ def _contexts(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
     and of the predecessors alone: (2, ORDER + 1, bytes); and the URLs' lengths."""
     texts = [url.encode("utf-8", "surrogatepass") for url in urls]
     codes = np.frombuffer(b"".join(b"\0" * ORDER + text for text in texts), np.uint8).astype(np.uint32)
-    lengths = np.array([len(text) for text in texts])
+    lengths = np.array([len(text) for text in texts], np.int64)
     inside = np.ones(len(codes), bool)
     starts = np.cumsum(lengths + ORDER) - lengths - ORDER
     inside[(starts[:, None] + np.arange(ORDER)).ravel()] = False

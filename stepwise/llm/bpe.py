@@ -114,7 +114,9 @@ class BytePairCodec:
                                     if self._special else r"(?!)()")
         names = {i: s for s, i in (model["vocab"] | self._special).items()}
         self._tokens = [names.get(i, "") for i in range(max(names) + 1)]
-        self._pieces: dict[str, bytes] = {}
+        letters = "abcdefghijklmnopqrstuvwxyz"     # do the first steps leave such a word as it is?
+        self._letters_stand = [p for p, _ in self._pre_tokenizer.pre_tokenize_str(
+            self._normalizer.normalize_str(letters))] == [letters]
         self._memory = WordMemory(self._encode_words)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -126,11 +128,11 @@ class BytePairCodec:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         normalize, cut = self._normalizer.normalize_str, self._pre_tokenizer.pre_tokenize_str
-        if len(self._pieces) > 400_000:
-            self._pieces = {}
-        pieces = self._pieces
-        parts: list[list[str | int]] = []
+        parts: list[list[str | int]] = []        # pieces to merge, and ids of special tokens
         for word in words:
+            if self._letters_stand and word.isascii() and word.isalpha() and word.islower():
+                parts.append([word])
+                continue
             own: list[str | int] = []
             for text in self._specials.split(word):
                 if text in self._special:
@@ -138,11 +140,9 @@ class BytePairCodec:
                 elif text:
                     own += [piece for piece, _ in cut(normalize(text))]
             parts.append(own)
-        new = list({p for own in parts for p in own if isinstance(p, str) and p not in pieces})
-        pieces.update((p, array("I", ids).tobytes())
-                      for p, ids in zip(new, self._merger.merge(new), strict=True))
-        return [b"".join(pieces[p] if isinstance(p, str) else array("I", [p]).tobytes()
-                         for p in own) for own in parts]
+        new = list({p for own in parts for p in own if isinstance(p, str)})
+        ids = dict(zip(new, self._merger.merge(new), strict=True))
+        return [array("I", [i for p in own for i in (ids[p] if isinstance(p, str) else (p,))]).tobytes() for own in parts]
 
 
 @functools.lru_cache(maxsize=2)

@@ -11,6 +11,7 @@ Any zstandard tool can decompress a whole file.
 from __future__ import annotations
 
 import functools
+import json
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stepwise.llm.batches import slices
-from stepwise.llm.words import WordMemory
+from stepwise.llm.words import PLAIN, WordMemory
 
 IDS_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -39,16 +40,21 @@ def _checksum(data: bytes) -> int:
 
 
 class TokenFileWriter:
+    """Writes frames, made by ``frame``, and the tables behind them."""
+
     def __init__(self, sink):
         self._sink = sink
-        self._pack = zstandard.ZstdCompressor(level=3).compress
         self._entries: list[tuple[int, int, int]] = []
         self._doc_ids: list[int] = []
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
-        frame = self._pack(ids)
+    @staticmethod
+    def frame(ids: bytes) -> tuple[bytes, int, int]:
+        """A document's compressed frame, its size before and its checksum."""
+        return zstandard.ZstdCompressor(level=3).compress(ids), len(ids), _checksum(ids)
+
+    def add(self, doc_id: int | None, frame: bytes, size: int, checksum: int) -> None:
         self._sink.write(frame)
-        self._entries.append((len(frame), len(ids), _checksum(ids)))
+        self._entries.append((len(frame), size, checksum))
         self._doc_ids.append(NO_ID if doc_id is None else doc_id)
 
     def finish(self) -> None:
@@ -93,30 +99,32 @@ class TokenFileReader:
 def _library_memory(definition: str) -> WordMemory:
     """Word ids by the ``tokenizers`` library, kept by a worker between tasks.
 
-    Words go to the library in long runs, with a one-token word between them
-    to tell their ids apart; words that hold that token's sign go alone.
+    Words of plain letters go to the library in long runs, and the tokens that
+    end a word tell their ids apart. Other words go one by one.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    sign = "~"
-    mark, = tokenizer.encode(sign, add_special_tokens=False).ids
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+    if not suffix:
+        raise ValueError("expected a tokenizer that marks the ends of words")
+    vocabulary = tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(words: list[str]) -> list[bytes]:
         found = {}
-        plain = [w for w in words if sign not in w]
+        plain = [w for w in words if (m := PLAIN.fullmatch(w)) and not m[2]]
         runs = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        batch = tokenizer.encode_batch_fast([f" {sign} ".join(run) for run in runs],
-                                            add_special_tokens=False)
+        batch = tokenizer.encode_batch_fast([" ".join(run) for run in runs], add_special_tokens=False)
         for run, encoding in zip(runs, batch, strict=True):
             ids = np.array(encoding.ids, "<u4")
-            cuts = np.flatnonzero(ids == mark)
+            cuts = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
             data = ids.tobytes()
-            found.update((word, data[4 * a:4 * b]) for word, a, b in
-                         zip(run, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True))
-        for word in words:
-            if word not in found:
-                found[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            found.update((word, data[a:b]) for word, a, b in zip(run, [0, *cuts[:-1]], cuts, strict=True))
+        others = [w for w in words if w not in found]
+        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(
+            others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True))
         return [found[word] for word in words]
 
     return WordMemory(encode)
@@ -141,10 +149,21 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     end = struct.pack("<I", end_id)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, shard = _library_memory(definition), TaskContext.get().partitionId()
-        n_docs = n_tokens = 0
-        writer = None
+    docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
+    # Texts are encoded where they are read, and only their frames move.
+    cuts = np.array(docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = _library_memory(definition)
+        for batch in slices(batches):
+            frames = [TokenFileWriter.frame(ids + end) for ids in memory.ids(batch.column(1).to_pylist())]
+            shards = np.searchsorted(cuts, batch.column(0).fill_null(NO_ID).to_numpy())
+            packed, sizes, checksums = zip(*frames)
+            yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "doc_id": batch.column(0), "frame": pa.array(packed, pa.binary()),
+                                   "size": pa.array(sizes, pa.int64()), "checksum": pa.array(checksums, pa.int64())})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, n_docs, n_bytes, writer = TaskContext.get().partitionId(), 0, 0, None
         for batch in slices(batches):
             if writer is None:
                 store, root = fs.FileSystem.from_uri(folder)
@@ -152,19 +171,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 name = f"{shard:06d}-{uuid.uuid4().hex}.tokens.zst"
                 sink = store.open_output_stream(f"{root}/{name}", compression=None)
                 writer = TokenFileWriter(sink)
-            for doc_id, ids in zip(batch.column(0).to_pylist(), memory.ids(batch.column(1).to_pylist())):
-                writer.add(doc_id, ids + end)
+            for doc_id, frame, size, checksum in zip(*[column.to_pylist() for column in batch.columns[1:]]):
+                writer.add(doc_id, frame, size, checksum)
                 n_docs += 1
-                n_tokens += len(ids) // 4 + 1
+                n_bytes += size
         if writer:
             writer.finish()
             sink.close()
             yield pa.record_batch({"shard": [shard], "path": [f"{folder}/{name}"],
-                                   "n_docs": [n_docs], "n_tokens": [n_tokens]})
+                                   "n_docs": [n_docs], "n_tokens": [n_bytes // 4]})
 
-    (docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-         .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
-         .mapInArrow(run, "shard long, path string, n_docs long, n_tokens long")
+    (docs.mapInArrow(encode, "shard int, doc_id long, frame binary, size long, checksum long")
+         .repartitionById(n, "shard").sortWithinPartitions("doc_id")
+         .mapInArrow(write, "shard long, path string, n_docs long, n_tokens long")
          .write.parquet(f"{folder}/manifest"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return (spark.read.parquet(f"{folder}/manifest")        # one row for each file

@@ -3,20 +3,21 @@
 Tokenizers that drop white space encode every space-separated word by itself,
 so a text's ids are the ids of its words, one after another. Natural text
 repeats its words, and each worker therefore encodes a word once and looks it
-up afterwards.
+up afterwards. Most new words differ from known ones only in capitals or in the
+punctuation behind them, so these parts are remembered too.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-#: Words a worker remembers before it starts afresh; about 200 bytes each.
-MAX_WORDS = 700_000
+#: Words and parts of words that a worker remembers before it starts afresh;
+#: each takes about 200 bytes.
+MAX_WORDS, MAX_PARTS = 600_000, 600_000
 
-
-def split_words(text: str | None) -> list[str]:
-    """The text cut at spaces and line ends, both of which the tokenizer drops."""
-    return text.replace("\n", " ").split(" ") if text else []
+#: Latin letters, and punctuation that can't combine with what stands around it.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordMemory:
@@ -25,17 +26,37 @@ class WordMemory:
     ``encode`` turns a list of distinct words into their ids in that form.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_words: int = MAX_WORDS):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
-        self._max_words = max_words
-        self._known: dict[str, bytes] = {"": b""}
+        self._words: dict[str, bytes] = {"": b""}
+        self._parts: dict[str, bytes] = {"": b""}
+        whole, letters, signs = encode(["Ab.,", "ab", ".,"])
+        self._apart = whole == letters + signs      # capitals don't count, punctuation stands alone
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
-        words = [split_words(text) for text in texts]
-        if len(self._known) > self._max_words:
-            self._known = {"": b""}
-        known = self._known
-        new = list({word for text in words for word in text if word not in known})
-        if new:
-            known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(known.__getitem__, text)) for text in words]
+        if len(self._words) > MAX_WORDS:
+            self._words = {"": b""}
+        known, out, unknown = self._words, [], {}
+        for at, text in enumerate(texts):
+            words = text.replace("\n", " ").split(" ") if text else []
+            ids = list(map(known.get, words))
+            if None in ids:
+                unknown[at] = words, ids
+                out.append(b"")
+            else:
+                out.append(b"".join(ids))
+        if unknown:
+            self._learn({word for words, ids in unknown.values() for word, i in zip(words, ids) if i is None})
+            for at, (words, ids) in unknown.items():
+                out[at] = b"".join([known[word] if i is None else i for word, i in zip(words, ids)])
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self._parts) > MAX_PARTS:
+            self._parts = {"": b""}
+        parts = self._parts
+        split = {word: (m[1].lower(), m[2]) if self._apart and (m := PLAIN.fullmatch(word)) else (word, "")
+                 for word in words}
+        new = list({part for own in split.values() for part in own if part not in parts})
+        parts.update(zip(new, self._encode(new), strict=True))
+        self._words.update((word, parts[a] + parts[b]) for word, (a, b) in split.items())

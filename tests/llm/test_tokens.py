@@ -71,7 +71,7 @@ def test_reader_touches_only_the_frames_asked_for_and_finds_damage(tmp_path):
     with open(file, "wb") as sink:
         writer = TF.TokenFileWriter(sink)
         for i in range(3):
-            writer.add(i, bytes(range(40)) * (i + 1))
+            writer.add(i, *writer.frame(bytes(range(40)) * (i + 1)))
         writer.finish()
     data = bytearray(file.read_bytes())
     data[12] ^= 255                      # damages the first frame on purpose

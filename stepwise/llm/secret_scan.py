@@ -102,10 +102,10 @@ def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: for every ``block`` of documents, a map from each of
     the ``trigrams`` that occurs there to the sorted ids of its documents."""
     blocks = max(1, math.ceil(docs.count() / BLOCK_DOCS))
-    text = F.lower("text")
-    found = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams]))
-    return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("low"))
-            .select("doc_id", F.explode(found).alias("trigram"))
+    found = F.transform(F.array(F.lower("text")),       # lower-cases the text once for all trigrams
+                        lambda low: F.array_compact(F.array(*[F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in trigrams])))[0]
+    return (docs.where("doc_id is not null")
+            .select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(found).alias("trigram"))
             .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "trigram")
             .agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"))
             .groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "doc_ids"))).alias("postings")))

@@ -10,6 +10,7 @@ threshold, and let almost all lines skip the exact look-up.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwise.llm.batches import slices
 from stepwise.llm.skew import join_counted
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -109,6 +111,14 @@ def _line_keys(lines: Column, min_chars: int) -> Column:
         lambda key: F.when(F.length(key) >= min_chars, F.unhex(F.md5(key))))[0])
 
 
+def text_keys(text: str, min_chars: int) -> set[bytes]:
+    """The keys of ``_line_keys`` for a whole text: bytes.strip and bytes.lower
+    know just the ASCII white space and letters that count."""
+    lines = {line.strip().lower() for line in text.encode("utf-8", "surrogatepass").split(b"\n")}
+    return {hashlib.md5(line, usedforsecurity=False).digest() for line in lines
+            if len(line) >= min_chars and (line.isascii() or len(line.decode("utf-8", "surrogatepass")) >= min_chars)}
+
+
 class LineIndex:
     """References to long lines, below ``folder`` in storage all executors share."""
 
@@ -132,11 +142,20 @@ class LineIndex:
         self._change(docs, -1)
 
     def _change(self, docs: DataFrame, sign: int) -> None:
-        keys = F.array_distinct(F.array_compact(_line_keys(F.split("text", "\n", -1), self.min_chars)))
+        min_chars = self.min_chars
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                keys = [text_keys(text, min_chars) for text in batch.column(1).to_pylist()]
+                yield pa.record_batch({
+                    "doc_id": np.repeat(batch.column(0).to_numpy(), [len(own) for own in keys]),
+                    "line_key": pa.array([key for own in keys for key in own], pa.binary())})
+
         step = f"{len(self._references):06d}-{uuid.uuid4().hex}"
         path = f"{self._folder}/references/{step}"
         (docs.where("doc_id is not null and text is not null")
-             .select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(keys).alias("line_key"))
+             .selectExpr("cast(doc_id as bigint) doc_id", "text")
+             .mapInArrow(run, "doc_id long, line_key binary")
              .withColumn("sign", F.lit(sign)).write.parquet(path))
         self._references.append(path)
 

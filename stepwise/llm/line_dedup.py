@@ -17,15 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm.batches import slices
 from stepwise.llm.skew import join_counted
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SPACE = " \t\n\x0b\f\r"
-
 #: Filters are sent to every task up to this size; beyond it, all lines take the exact look-up.
 MAX_FILTER_BYTES = 64 << 20
 
@@ -99,24 +96,14 @@ class CuckooFilter:
         return ((self.table[first] == marks[:, None]) | (self.table[second] == marks[:, None])).any(1)
 
 
-def line_key(line: Column) -> Column:
-    """The line without white space at its ends, A-Z lower-cased."""
-    return F.translate(F.btrim(line, F.lit(SPACE)), UPPER, LOWER)
-
-
-def _line_keys(lines: Column, min_chars: int) -> Column:
-    """A 128-bit key for every line of at least ``min_chars``, null for others."""
-    return F.transform(lines, lambda line: F.transform(
-        F.array(line_key(line)),          # computes the key text once
-        lambda key: F.when(F.length(key) >= min_chars, F.unhex(F.md5(key))))[0])
-
-
-def text_keys(text: str, min_chars: int) -> set[bytes]:
-    """The keys of ``_line_keys`` for a whole text: bytes.strip and bytes.lower
-    know just the ASCII white space and letters that count."""
-    lines = {line.strip().lower() for line in text.encode("utf-8", "surrogatepass").split(b"\n")}
-    return {hashlib.md5(line, usedforsecurity=False).digest() for line in lines
-            if len(line) >= min_chars and (line.isascii() or len(line.decode("utf-8", "surrogatepass")) >= min_chars)}
+def line_key(line: bytes, min_chars: int) -> bytes | None:
+    """A 128-bit key of a line without white space at its ends and with A-Z
+    lower-cased, or None if fewer than ``min_chars`` characters are left.
+    bytes.strip and bytes.lower know just the ASCII signs that count."""
+    line = line.strip().lower()
+    if len(line) < min_chars or not line.isascii() and len(line.decode("utf-8", "surrogatepass")) < min_chars:
+        return None
+    return hashlib.md5(line, usedforsecurity=False).digest()
 
 
 class LineIndex:
@@ -146,7 +133,8 @@ class LineIndex:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                keys = [text_keys(text, min_chars) for text in batch.column(1).to_pylist()]
+                keys = [{line_key(line, min_chars) for line in text.encode("utf-8").split(b"\n")} - {None}
+                        for text in batch.column(1).to_pylist()]
                 yield pa.record_batch({
                     "doc_id": np.repeat(batch.column(0).to_numpy(), [len(own) for own in keys]),
                     "line_key": pa.array([key for own in keys for key in own], pa.binary())})
@@ -248,13 +236,25 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     one empty line; a row without doc_id keeps all its lines; rows that repeat a
     doc_id all lose the document's dropped lines.
     """
-    lines = F.split("text", "\n", -1)
-    key = lambda line: _line_keys(F.array(line), index.min_chars)[0]
-    stay = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("dropped", key(line)), F.lit(False)))
+    min_chars = index.min_chars
+
+    @F.pandas_udf("n_dropped long, text string")
+    def without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, keys in zip(texts, dropped):
+            if keys is None:
+                out.append((0, None))
+                continue
+            lines, keys = text.encode("utf-8").split(b"\n"), set(keys)
+            kept = [line for line in lines if line_key(line, min_chars) not in keys]
+            out.append((len(lines) - len(kept), b"\n".join(kept).decode("utf-8")))
+        return pd.DataFrame(out, columns=["n_dropped", "text"])
+
+    # Only texts that lose a line go to Python.
+    loses = F.col("dropped").isNotNull()
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"),
                         F.coalesce("text", F.lit("")).alias("text"))
             .join(index.dropped(), "doc_id", "left")
-            .select("row", "text", F.when(F.col("dropped").isNotNull(), stay).alias("stay"))
-            .select("row", F.size(lines).cast("long").alias("n_lines"),
-                    F.coalesce(F.size(lines) - F.size("stay"), F.lit(0)).cast("long").alias("n_dropped"),
-                    F.coalesce(F.array_join("stay", "\n"), "text").alias("text")))
+            .withColumn("left", without(F.when(loses, F.col("text")), "dropped"))
+            .select("row", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"), F.col("left.n_dropped").alias("n_dropped"),
+                    F.when(loses, F.col("left.text")).otherwise(F.col("text")).alias("text")))

@@ -27,11 +27,11 @@ def clean_scores(scored: DataFrame) -> DataFrame:
 
 
 def predictions(scored: DataFrame) -> DataFrame:
-    """Per scored sample: predicted class, correctness and its loss."""
-    clean = clean_scores(scored)
-    return clean.select(*SAMPLE_KEY, "batch_id", "actual",
-                        argmax("logits").alias("predicted"),
-                        nll("logits", "actual").alias("nll"))
+    """Per scored sample: predicted class, correctness and its loss. Repeats go
+    after the scores are reduced to these, so only narrow rows are grouped."""
+    return scored.where(F.col("logits").isNotNull()).select(
+        *SAMPLE_KEY, "batch_id", "actual", argmax("logits").alias("predicted"),
+        nll("logits", "actual").alias("nll")).dropDuplicates(SAMPLE_KEY)
 
 
 def softmax_table(scored: DataFrame) -> DataFrame:
@@ -57,6 +57,17 @@ def accuracy(preds: DataFrame, group: list[str] = GROUP) -> DataFrame:
         "accuracy", F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col("n")), F.lit(0.0)))
 
 
+def accuracy_of_scores(scored: DataFrame, group: list[str] = GROUP) -> DataFrame:
+    """``accuracy`` with a row of n = 0 for groups of which every score failed."""
+    predicted = F.when(F.col("logits").isNotNull(), argmax("logits"))
+    samples = (scored.select(*SAMPLE_KEY, "actual", predicted.alias("predicted"))
+               .groupBy(*SAMPLE_KEY).agg(F.max("predicted").alias("predicted"), F.max("actual").alias("actual")))
+    return samples.groupBy(*group).agg(
+        F.count("predicted").alias("n"),
+        F.count(F.when(F.col("predicted") == F.col("actual"), 1)).alias("correct")).withColumn(
+        "accuracy", F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col("n")), F.lit(0.0)))
+
+
 def log_loss(preds: DataFrame, group: list[str] = GROUP) -> DataFrame:
     return preds.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.avg("nll").alias("loss"))
 

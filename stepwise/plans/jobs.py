@@ -285,7 +285,7 @@ def top_k_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.accuracy(_preds(spark, data_dir))
+    return M.accuracy_of_scores(_t(spark, data_dir).scored_samples)
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from stepwise.operators import vocab as V
 from stepwise.session import materialize, work_path
 from stepwise.sources.tables import Tables
 
-_BUNDLES: dict[tuple[str, str], str] = {}
+#: Bundles trained in this process, by data folder, job and configuration.
+_BUNDLES: dict[tuple[str, str, str], str] = {}
 
 DEFAULT_GRID = [NC.ClusterConfig(reg_param=r, recency_cap=c) for r in (0.01, 0.1) for c in (1, 3)]
 
@@ -54,11 +55,12 @@ def _train_cluster(spark: SparkSession, data: ClusterData, cfg: NC.ClusterConfig
 
 def cluster_bundle(spark: SparkSession, data_dir: str, cfg: NC.ClusterConfig | None = None) -> str:
     """Path of a next-cluster bundle trained on ``data_dir`` (trained on first use)."""
-    key = (data_dir, "cluster")
+    cfg = cfg or NC.ClusterConfig()
+    key = (data_dir, "cluster", repr(cfg))
     if key not in _BUNDLES:
         data = ClusterData(spark, data_dir)
         path = work_path(spark, "bundles", "next_cluster", unique=True)
-        _train_cluster(spark, data, cfg or NC.ClusterConfig(), path)
+        _train_cluster(spark, data, cfg, path)
         _BUNDLES[key] = path
     return _BUNDLES[key]
 
@@ -71,7 +73,7 @@ def fit_next_cluster(spark: SparkSession, data_dir: str,
     data = ClusterData(spark, data_dir)
     path = work_path(spark, "bundles", "next_cluster", unique=True)
     model = _train_cluster(spark, data, cfg, path)
-    _BUNDLES[(data_dir, "cluster")] = path
+    _BUNDLES[(data_dir, "cluster", repr(cfg))] = path
     return NC.score(model, data.held_out, cfg, ["sample_id", "split"])
 
 
@@ -102,7 +104,6 @@ def grid_search(spark: SparkSession, data_dir: str, grid: list | None = None,
             bundle = work_path(spark, "bundles", "next_cluster", unique=True)
             NC.save(bundle, best[2], grid[best[0]], data.k, V.token_vocabulary(data.train),
                     data.names, data.counts)
-            _BUNDLES[(data_dir, "cluster")] = bundle
     out = spark.createDataFrame(
         [tuple(r) for r in rows],
         "config_id int, reg_param double, recency_cap int, hash_bits int, val_loss double, "
@@ -116,11 +117,16 @@ def train_next_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_search(spark, data_dir, save_best=True)
 
 
-def predict_next_cluster(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
+def predict_next_cluster(spark: SparkSession, data_dir: str, bundle: str | None = None,
+                         out_path: str | None = None) -> DataFrame:
+    """Score every request with the model of ``fit_next_cluster`` (or the given
+    bundle), write the top clusters as a table and return it."""
     path = bundle or cluster_bundle(spark, data_dir)
     model, cfg, k, tables = NC.load(spark, path)
     requests = Tables(spark, data_dir).prediction_requests
-    return NC.predict_requests(model, cfg, k, requests, tables["class_names"])
+    target = out_path or work_path(spark, "predictions", "next_cluster", unique=True)
+    NC.predict_requests(model, cfg, k, requests, tables["class_names"]).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def score_sequences(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
@@ -177,9 +183,10 @@ def _train_item(spark: SparkSession, data: ItemData, cfg: NI.ItemConfig):
 
 
 def item_bundle(spark: SparkSession, data_dir: str, cfg: NI.ItemConfig | None = None) -> str:
-    key = (data_dir, "item")
+    cfg = cfg or NI.ItemConfig()
+    key = (data_dir, "item", repr(cfg))
     if key not in _BUNDLES:
-        _fit_item(spark, data_dir, cfg or NI.ItemConfig())
+        _fit_item(spark, data_dir, cfg)
     return _BUNDLES[key]
 
 
@@ -190,7 +197,7 @@ def _fit_item(spark: SparkSession, data_dir: str, cfg: NI.ItemConfig):
     path = work_path(spark, "bundles", "next_item", unique=True)
     NI.save(path, model, cfg, {"prior_only": prior_only, "best_epoch": epoch, "dim": data.dim,
                                "smoothing_kept": smooth}, data.vocab, data.table, data.classes)
-    _BUNDLES[(data_dir, "item")] = path
+    _BUNDLES[(data_dir, "item", repr(cfg))] = path
     return data, model, prior_only, log
 
 

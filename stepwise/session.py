@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,21 +64,10 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(pieces)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that uses the Python file API."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def exists_local(path: str) -> bool:
-    return is_local(path) and os.path.exists(local_path(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def materialize(df):
@@ -98,6 +86,8 @@ def spread(df, *keys: str):
 
     Used before per-row heavy work (scoring a wide model): the inputs are
     often small in bytes, so adaptive execution would otherwise coalesce them
-    into a handful of tasks. An explicit partition count is kept as given."""
-    sc = df.sparkSession.sparkContext
-    return df.repartition(max(1, sc.defaultParallelism), *keys)
+    into a handful of tasks. An explicit partition count is kept as given; it
+    never falls below the shuffle partitions, as few executors may be up yet."""
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)

@@ -35,9 +35,11 @@ _OPTIONS = {
 
 
 def write_splits_csv(steps: DataFrame, path: str) -> None:
-    """One CSV folder per split value (``split=<value>``), each with a header."""
+    """One CSV folder per split value (``split=<value>``), each with a header.
+    Splits staged there before are replaced, also those the new rows lack."""
     cols = [f.name for f in STAGED_SCHEMA.fields]
     (steps.select(*cols).write.mode("overwrite").options(**_OPTIONS)
+          .option("partitionOverwriteMode", "static")
           .partitionBy("split").csv(path))
 
 

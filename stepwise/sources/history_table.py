@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwise.session import path_exists
+
 CONTENT = ["person_id", "experience_order", "preferred_label", "job_title_occ", "job_title_cp",
            "job_description_cp", "split"]
 KEY = ["person_id", "experience_order"]
@@ -19,11 +20,9 @@ def dedupe_steps(steps: DataFrame) -> DataFrame:
     side, so a group holding a large share of the rows is combined per task
     before the shuffle."""
     grouped = steps.groupBy(*CONTENT).agg(
-        F.min(F.struct("row_id", "loaded_at")).alias("_first"),
+        F.min("row_id").alias("row_id"), F.min_by("loaded_at", "row_id").alias("loaded_at"),
         F.count(F.lit(1)).alias("copies"))
-    return grouped.select(F.col("_first.row_id").alias("row_id"), *CONTENT[:-1], "split",
-                          F.col("_first.loaded_at").alias("loaded_at"), "copies").select(
-        *OUT, "copies")
+    return grouped.select(*OUT, "copies")
 
 
 def write_deduplicated(steps: DataFrame, path: str) -> DataFrame:
@@ -56,10 +55,9 @@ class HistoryTable:
         return F.pmod(F.xxhash64(*KEY), F.lit(self.buckets)).cast("int")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/log")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.path}/log"):
             return None
+        return self.spark.read.parquet(f"{self.path}/log")
 
     def merge(self, delivery: DataFrame) -> None:
         rows = (delivery.where(F.col("experience_order").isNotNull()).select(*OUT)
@@ -87,11 +85,10 @@ class HistoryTable:
         rows.unpersist()
 
     def _done(self) -> set[str]:
-        try:
-            return {r[0] for r in self.spark.read.parquet(f"{self.path}/done")
-                    .select("id").distinct().collect()}
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.path}/done"):
             return set()
+        return {r[0] for r in self.spark.read.parquet(f"{self.path}/done")
+                .select("id").distinct().collect()}
 
     def _rebuild(self, buckets: list[int]) -> None:
         log = self.spark.read.parquet(f"{self.path}/log").where(F.col("bucket").isin(buckets))

@@ -252,9 +252,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
     # Only texts that lose a line go to Python.
     loses = F.col("dropped").isNotNull()
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"),
-                        F.coalesce("text", F.lit("")).alias("text"))
-            .join(index.dropped(), "doc_id", "left")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+            .join(index.dropped(), "doc_id", "left").withColumn("text", F.coalesce("row.text", F.lit("")))
             .withColumn("left", without(F.when(loses, F.col("text")), "dropped"))
             .select("row", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"), F.col("left.n_dropped").alias("n_dropped"),
                     F.when(loses, F.col("left.text")).otherwise(F.col("text")).alias("text")))

@@ -143,46 +143,41 @@ def score_sequences(spark: SparkSession, data_dir: str, bundle: str | None = Non
 # ------------------------------------------------------------------ next item
 
 class ItemData:
-    """Vocabulary, features and samples of the next-item job."""
+    """Vocabulary, features, samples with their contexts, and counts of the next-item job."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None, cfg: NI.ItemConfig,
                  steps: DataFrame | None = None):
         if data_dir is not None:
             steps = Tables(spark, data_dir).career_steps
-        # Checkpointed tables: later fits read them back with short plans.
+        # Checkpointed tables: later steps read them back with short plans.
         self.vocab = materialize(V.item_vocabulary(steps))
-        self.unknown = V.unknown_id(self.vocab)
         feats = FE.ItemFeatures(steps, self.vocab)
         self.table = materialize(feats.table())
         self.dim = len(feats.terms)
-        samples = S.make_item_samples(steps, self.vocab)
-        self.feats = materialize(NI.sample_features(samples, self.table, self.dim, cfg.hash_slots))
-        self.train = self.feats.where(F.col("split") == "train")
-        self.classes = materialize(NI.class_index(self.train, self.unknown))
-
-
-def _accuracy(scored: DataFrame, split: str) -> float:
-    row = scored.where(F.col("split") == split).agg(
-        F.avg((F.col("predicted") == F.col("target")).cast("double"))).first()
-    return float(row[0]) if row and row[0] is not None else 0.0
+        self.groups = NI.fit_groups(self.table, cfg)
+        samples = materialize(S.make_item_samples(steps, self.vocab))
+        self.samples = materialize(NI.add_context(samples, self.table, self.groups, self.dim).select(
+            "entity_id", "split", "target", *NI.CONTEXT))
+        self.train = self.samples.where(F.col("split") == "train")
+        self.held_out = self.samples.where(F.col("split").isin("validation", "test"))
+        self.counts = {name: materialize(t) for name, t in NI.count_targets(self.train, self.vocab).items()}
 
 
-def _train_item(spark: SparkSession, data: ItemData, cfg: NI.ItemConfig):
-    """Try each smoothing (and the prior alone); keep the best on validation."""
-    candidates = [(None, True)] + [(s, False) for s in cfg.smoothing]
-    held = data.feats.where(F.col("split").isin("validation", "test"))
-    log, best = [], None
-    for epoch, (smooth, prior_only) in enumerate(candidates):
-        model = NI.fit(data.train, data.classes, smooth or 1.0, prior_only)
-        scored = NI.score(model, held, data.classes, prior_only, ["entity_id", "split", "target"])
-        acc = _accuracy(scored, "validation")
-        log.append((epoch, smooth, prior_only, acc))
-        if best is None or acc > best[0]:
-            best = (acc, epoch, model, prior_only, smooth)
-    return best, log
+def _train_item(spark: SparkSession, data: ItemData, cfg: NI.ItemConfig) -> tuple[tuple, DataFrame]:
+    """Fit the strengths and judge every epoch on validation samples. Returns
+    the strengths of the most accurate epoch (ties to the lower loss, then the
+    earlier epoch) and the log of all epochs."""
+    log = NI.fit_strengths(data.train, data.counts, cfg.epochs)
+    epochs = spark.createDataFrame(log, f"{NI.STRENGTHS}, train_loss double")
+    judged = materialize(epochs.join(NI.judge_epochs(
+        data.samples.where(F.col("split") == "validation"), data.counts, epochs.drop("train_loss")), "epoch", "left"))
+    best = judged.orderBy(F.desc_nulls_last("val_accuracy"), F.asc_nulls_last("val_loss"), "epoch").first()
+    return ((best.epoch, best.last_strength, best.group_strength),
+            judged.withColumn("kept", F.col("epoch") == best.epoch))
 
 
 def item_bundle(spark: SparkSession, data_dir: str, cfg: NI.ItemConfig | None = None) -> str:
+    """Path of a next-item bundle trained on ``data_dir`` (trained on first use)."""
     cfg = cfg or NI.ItemConfig()
     key = (data_dir, "item", repr(cfg))
     if key not in _BUNDLES:
@@ -193,45 +188,38 @@ def item_bundle(spark: SparkSession, data_dir: str, cfg: NI.ItemConfig | None =
 def _fit_item(spark: SparkSession, data_dir: str, cfg: NI.ItemConfig):
     data = ItemData(spark, data_dir, cfg)
     best, log = _train_item(spark, data, cfg)
-    _, epoch, model, prior_only, smooth = best
     path = work_path(spark, "bundles", "next_item", unique=True)
-    NI.save(path, model, cfg, {"prior_only": prior_only, "best_epoch": epoch, "dim": data.dim,
-                               "smoothing_kept": smooth}, data.vocab, data.table, data.classes)
+    NI.save(path, data.groups, cfg, {"strengths": best, "dim": data.dim}, data.vocab, data.table, data.counts)
     _BUNDLES[(data_dir, "item", repr(cfg))] = path
-    return data, model, prior_only, log
+    return data, best, log
 
 
 def fit_next_item(spark: SparkSession, data_dir: str, cfg: NI.ItemConfig | None = None) -> DataFrame:
-    """Train on train samples, keep the best-validation-accuracy model, save the
-    bundle, and score validation and test samples."""
-    data, model, prior_only, _ = _fit_item(spark, data_dir, cfg or NI.ItemConfig())
-    held = data.feats.where(F.col("split").isin("validation", "test"))
-    return NI.score(model, held, data.classes, prior_only, ["entity_id", "split"])
+    """Train on train samples, keep the epoch with the best validation accuracy,
+    save the bundle, and score validation and test samples."""
+    data, best, _ = _fit_item(spark, data_dir, cfg or NI.ItemConfig())
+    return NI.predict(data.held_out, data.counts, spark.createDataFrame([best], NI.STRENGTHS),
+                      ["entity_id", "split"]).drop("epoch")
 
 
 def train_next_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole next-item job; returns the per-epoch validation log."""
-    _, _, _, log = _fit_item(spark, data_dir, NI.ItemConfig())
-    best = max(range(len(log)), key=lambda i: (log[i][3], -i))
-    rows = [(e, s, p, a, e == log[best][0]) for e, s, p, a in log]
-    return spark.createDataFrame(rows, "epoch int, smoothing double, prior_only boolean, "
-                                       "val_accuracy double, kept boolean")
+    """The whole next-item job; returns the log of its epochs."""
+    return _fit_item(spark, data_dir, NI.ItemConfig())[2]
 
 
 def predict_next_item(spark: SparkSession, data_dir: str, bundle: str | None = None,
                       out_path: str | None = None) -> DataFrame:
     """Load the saved next-item bundle, score every request, write and return the top k."""
     path = bundle or item_bundle(spark, data_dir)
-    model, tables, config = NI.load(spark, path)
+    groups, tables, config = NI.load(spark, path)
     requests = Tables(spark, data_dir).prediction_requests
     encoded = V.encode_items(requests, tables["item_vocabulary"]).join(
         requests.select("request_id", "top_k"), "request_id")
-    feats = NI.sample_features(encoded, tables["feature_table"], config["dim"], config["hash_slots"],
-                               key="request_id")
-    preds = NI.predict_top_k(model, feats, tables["classes"], tables["item_vocabulary"],
-                             config["prior_only"])
+    placed = NI.add_context(encoded, tables["feature_table"], groups, config["dim"], key="request_id")
+    strengths = spark.createDataFrame([tuple(config["strengths"])], NI.STRENGTHS)
     target = out_path or work_path(spark, "predictions", "next_item", unique=True)
-    preds.write.mode("overwrite").parquet(target)
+    NI.predict_top_k(materialize(placed.select("request_id", "top_k", *NI.CONTEXT)), tables, strengths) \
+      .write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

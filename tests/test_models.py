@@ -2,12 +2,15 @@
 
 import datetime
 import itertools
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from stepwise.models import next_cluster as NC
 from stepwise.models import next_item as NI
+from stepwise.plans import jobs
 from stepwise.plans import training as TR
 from stepwise.sources.tables import CAREER_STEPS
 
@@ -78,15 +81,72 @@ def test_next_cluster_bundle_round_trip_and_request_laws(spark, cluster_data, sc
     assert set(out[out.cluster_id == 0]["name"]) <= {"First group"}
 
 
-def test_next_item_beats_the_majority(spark):
-    steps = planted_steps(spark)
-    data = TR.ItemData(spark, None, NI.ItemConfig(), steps=steps)
-    best, log = TR._train_item(spark, data, NI.ItemConfig())
-    acc, epoch, model, prior_only, _ = best
-    held = data.feats.where(F.col("split") == "test")
-    scored = NI.score(model, held, data.classes, prior_only, ["entity_id", "split", "target"])
-    majority = data.train.groupBy("target").count().orderBy(F.desc("count")).first()["count"] \
-        / data.train.count()
-    assert accuracy(scored) > max(0.5, majority)
-    assert scored.where(F.col("predicted").isin(0, data.unknown)).count() == 0
-    assert log[0][2] and len(log) == 1 + len(NI.ItemConfig().smoothing)
+@pytest.fixture(scope="module")
+def item_data(spark):
+    return TR.ItemData(spark, None, NI.ItemConfig(groups=3), steps=planted_steps(spark))
+
+
+def test_next_item_learns_order(spark, item_data):
+    best, log = TR._train_item(spark, item_data, NI.ItemConfig(groups=3))
+    strengths = spark.createDataFrame([best], NI.STRENGTHS)
+    test = item_data.samples.where(F.col("split") == "test")
+    scored = NI.predict(test, item_data.counts, strengths, ["target"])
+    assert scored.count() == test.count() and accuracy(scored) == 1.0
+    log = log.orderBy("epoch").collect()
+    assert len(log) == NI.ItemConfig().epochs and sum(r.kept for r in log) == 1
+    losses = [r.train_loss for r in log]
+    assert all(b <= a + 1e-9 for a, b in zip(losses, losses[1:])) and losses[-1] < losses[0]
+    assert all(r.val_accuracy == r.val_f1 == 1.0 and r.val_loss > 0 for r in log)
+
+
+def test_next_item_ranking_equals_scoring_every_title(spark):
+    """Random histories; every context's full ranking against the plain formula."""
+    rng = random.Random(5)
+    names = [f"title{i}" for i in range(12)] + [None]
+    vocab = spark.createDataFrame([("<PAD>", 0), *[(n, i) for i, n in enumerate(names[:-1], 1)], ("<UNK>", 13)],
+                                  "term string, id int")
+    rows = [(min(rng.randint(1, 13), rng.randint(1, 13)), rng.randint(0, 2), min(rng.randint(1, 13), rng.randint(1, 13)))
+            for _ in range(60)]
+    train = spark.createDataFrame(rows, "last_id int, group int, target int")
+    counts = {name: t.persist() for name, t in NI.count_targets(train, vocab).items()}
+    known = [r for r in rows if r[2] <= 12]
+
+    def p(last, group, item):
+        share = (sum(t == item for _, _, t in known) + 1) / (len(known) + 12)
+        own = [t for _, g, t in known if g == group]
+        share = (own.count(item) + 3.0 * share) / (len(own) + 3.0)
+        own = [t for x, _, t in known if x == last]
+        return (own.count(item) + 2.0 * share) / (len(own) + 2.0)
+
+    wanted = [(last, group, k) for last in (0, 1, 2, 12, 13) for group in (0, 2, 7) for k in [rng.choice([0, 1, 4, 12])]]
+    contexts = spark.createDataFrame([(0, a, b, 2.0, 3.0, k) for a, b, k in wanted],
+                                     "epoch int, last_id int, group int, last_strength double, group_strength double, k int")
+    got = defaultdict(list)
+    for r in sorted(NI.rank_titles(contexts, counts).collect(), key=lambda r: r["rank"]):
+        got[r.last_id, r.group].append((r.item_id, r.p))
+    for last, group, k in wanted:
+        all_p = sorted(((round(-p(last, group, i), 12), i) for i in range(1, 13)))[:k]
+        assert [(round(-q, 12), i) for i, q in got[last, group]] == all_p
+
+
+def test_next_item_requests_follow_the_laws(spark, sf_dir):
+    """Default settings on the given tables, from a saved and reloaded bundle."""
+    scored = TR.fit_next_item(spark, sf_dir).toPandas()
+    samples = jobs.make_item_samples(spark, sf_dir).toPandas()
+    truth = scored.merge(samples[["entity_id", "target"]], on="entity_id")
+    test = truth[truth.split == "test"]
+    common = samples[samples.split == "train"].target.value_counts().index[0]
+    assert len(scored) == (samples.split != "train").sum()
+    assert (test.predicted == test.target).mean() >= (test.target == common).mean()
+
+    out = TR.predict_next_item(spark, sf_dir).toPandas().sort_values(["request_id", "rank"])
+    requests = spark.read.parquet(f"{sf_dir}/prediction_requests.parquet").toPandas()
+    terms = {r.term for r in jobs.item_vocabulary(spark, sf_dir).collect()} - {"<PAD>", "<UNK>"}
+    k = requests.set_index("request_id").top_k.fillna(3).clip(upper=len(terms))
+    assert out.groupby("request_id").size().to_dict() == k[k > 0].astype(int).to_dict()
+    assert set(out.title) <= terms and (out.confidence > 0).all()
+    groups = out.groupby("request_id")
+    assert (groups.confidence.sum() <= 1 + 1e-9).all() and (groups.confidence.diff().dropna() <= 0).all()
+    assert groups.title.agg(lambda t: tuple(t[:3])).nunique() > 5        # the history matters
+    again = TR.predict_next_item(spark, sf_dir).toPandas().sort_values(["request_id", "rank"])
+    assert again.values.tolist() == out.values.tolist()

@@ -11,9 +11,10 @@ Any zstandard tool can decompress a whole file.
 from __future__ import annotations
 
 import functools
-import json
+import re
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stepwise.llm.batches import slices
-from stepwise.llm.words import PLAIN, WordMemory
+from stepwise.llm.words import WordMemory
 
 IDS_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")        # frames, flags (128: with checksums), magic
 NO_ID = np.iinfo(np.int64).min        # stands for a null doc_id
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
 def _checksum(data: bytes) -> int:
@@ -99,31 +101,27 @@ class TokenFileReader:
 def _library_memory(definition: str) -> WordMemory:
     """Word ids by the ``tokenizers`` library, kept by a worker between tasks.
 
-    Words of plain letters go to the library in long runs, and the tokens that
-    end a word tell their ids apart. Other words go one by one.
+    Words of small Latin letters go straight to the library's model if the
+    steps before it only spell each letter in the model's own signs.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-    if not suffix:
-        raise ValueError("expected a tokenizer that marks the ends of words")
-    vocabulary = tokenizer.get_vocab()
-    ends = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    model, cut = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+    letters = "".join(filter(LETTERS.fullmatch, map(chr, range(256))))
+    spelling = {ord(c): "".join(piece for piece, _ in cut(c)) for c in letters}
+
+    def by_model(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word if word.isascii() else word.translate(spelling))]
+
+    direct = (all(spelling[ord(c)] == c for c in letters if c.isascii())
+              and by_model(letters) == tokenizer.encode(letters, add_special_tokens=False).ids
+              and not any(LETTERS.fullmatch(t.content) for t in tokenizer.get_added_tokens_decoder().values()))
 
     def encode(words: list[str]) -> list[bytes]:
-        found = {}
-        plain = [w for w in words if (m := PLAIN.fullmatch(w)) and not m[2]]
-        runs = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        batch = tokenizer.encode_batch_fast([" ".join(run) for run in runs], add_special_tokens=False)
-        for run, encoding in zip(runs, batch, strict=True):
-            ids = np.array(encoding.ids, "<u4")
-            cuts = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
-            data = ids.tobytes()
-            found.update((word, data[a:b]) for word, a, b in zip(run, [0, *cuts[:-1]], cuts, strict=True))
+        found = {w: array("I", by_model(w)).tobytes() for w in words if direct and LETTERS.fullmatch(w)}
         others = [w for w in words if w not in found]
-        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(
+        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(
             others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True))
         return [found[word] for word in words]
 

@@ -7,16 +7,25 @@ the number of labels or steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from multiprocessing.pool import ThreadPool
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stepwise.functions.text import RE2_WHITESPACE, strip_ws
 
+#: Seeds of the K-means starts of which the best is kept.
+STARTS = range(42, 52)
+
+#: Independent fits that run side by side.
+PARALLEL_FITS = 8
+
 # ------------------------------------------------------------- curated groups
 
 
@@ -116,7 +125,7 @@ def nearest_centre(vectors: DataFrame, centres: list[tuple[int, list[float]]],
                                     "distance": pd.Series(dtype="float64")})
                 continue
             x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec]])
-            d = ((x[:, None, :] - mat[None, :, :]) ** 2).sum(axis=2)
+            d = np.stack([((x - centre) ** 2).sum(axis=1) for centre in mat], axis=1)
             best = d.argmin(axis=1)
             yield pd.DataFrame({label: pdf[label], "cluster_id": ids[best].astype(np.int32),
                                 "distance": d[np.arange(len(best)), best]})
@@ -182,49 +191,64 @@ def as_features(vectors: DataFrame, vec: str = "embedding") -> DataFrame:
     return vectors.withColumn("features", array_to_vector(F.col(vec).cast("array<double>")))
 
 
-def kmeans_fit(features: DataFrame, k: int, seeds: list[int], max_iter: int = 300):
-    """Best of several K-means starts (lowest within-cluster sum of squares).
+def kmeans_fits(vectors: DataFrame, k_values: Iterable[int], seeds: Iterable[int] = STARTS,
+                max_iter: int = 300) -> dict[int, KMeansModel]:
+    """For each K with enough vectors, the start with the lowest within-cluster
+    sum of squares, ties to the earlier seed.
 
-    tol = 0 makes every fit run until assignments stop changing, so the result
-    is a fixed point of nearest-mean assignment."""
-    best = None
-    for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
-                       featuresCol="features", predictionCol="_c").fit(features)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
+    Every fit runs until its centres stop moving, so the result is a fixed point
+    of nearest-mean assignment; the tolerance only covers rounding, which differs
+    with the order of partial sums. The fits don't depend on each other and share
+    the cluster's free slots."""
+    feats = as_features(vectors).select("features").persist()
+    n = feats.count()
+
+    def fit(k: int, seed: int) -> KMeansModel:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6,
+                       featuresCol="features", predictionCol="_c").fit(feats)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"K-means with {k} clusters still moves after {max_iter} iterations")
+        return model
+
+    best: dict[int, KMeansModel] = {}
+    try:
+        with ThreadPool(PARALLEL_FITS) as pool:
+            for model in pool.starmap(fit, [(k, seed) for k in k_values if k <= n for seed in seeds]):
+                k = model.getK()
+                if k not in best or model.summary.trainingCost < best[k].summary.trainingCost:
+                    best[k] = model
+    finally:
+        feats.unpersist()
     return best
 
 
-def kmeans_sweep(vectors: DataFrame, k_values: range = range(10, 34), seeds: tuple = (42,),
-                 max_iter: int = 50) -> DataFrame:
+def inertia_curve(spark: SparkSession, models: dict[int, KMeansModel]) -> DataFrame:
+    """Within-cluster sum of squares and iterations of each K's model."""
+    return spark.createDataFrame(
+        [(k, float(m.summary.trainingCost), int(m.summary.numIter)) for k, m in sorted(models.items())],
+        "k int, inertia double, iterations int")
+
+
+def kmeans_sweep(vectors: DataFrame, k_values: range = range(10, 34), seeds: Iterable[int] = STARTS) -> DataFrame:
     """Within-cluster sum of squares for each K (best of ``seeds`` starts)."""
-    spark = vectors.sparkSession
-    feats = as_features(vectors).select("features").persist()
-    n = feats.count()
-    rows = []
-    for k in k_values:
-        if k > n:
-            continue
-        model, cost = kmeans_fit(feats, k, list(seeds), max_iter)
-        rows.append((int(k), float(cost), int(model.summary.numIter)))
-    feats.unpersist()
-    return spark.createDataFrame(rows, "k int, inertia double, iterations int")
+    return inertia_curve(vectors.sparkSession, kmeans_fits(vectors.select("embedding"), k_values, seeds))
 
 
-def kmeans_assign(vectors: DataFrame, k: int = 30, seeds: tuple = (42, 43, 44, 45),
-                  label: str = "preferred_label") -> DataFrame:
-    """Each label in one of K clusters; ids ordered by each cluster's smallest label."""
-    feats = as_features(vectors.select(label, "embedding")).persist()
-    model, _ = kmeans_fit(feats, k, list(seeds))
-    assigned = model.transform(feats).select(label, "_c")
+def assign_clusters(vectors: DataFrame, model: KMeansModel, label: str = "preferred_label") -> DataFrame:
+    """Each label's cluster; ids ordered by each cluster's smallest label."""
+    assigned = model.transform(as_features(vectors.select(label, "embedding"))).select(label, "_c")
     order = assigned.groupBy("_c").agg(F.min(label).alias("_min"))
     renumber = order.select("_c", (F.row_number().over(Window.orderBy("_min")) - 1)
                             .cast("int").alias("cluster_id"))
     return assigned.join(F.broadcast(renumber), "_c").select(label, "cluster_id")
 
 
+def kmeans_assign(vectors: DataFrame, k: int = 30, seeds: Iterable[int] = STARTS,
+                  label: str = "preferred_label") -> DataFrame:
+    """Each label in one of K clusters, by the best of ``seeds`` starts."""
+    return assign_clusters(vectors, kmeans_fits(vectors.select("embedding"), [k], seeds)[k], label)
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 CLUSTER_MEMBERS_SQL = """

@@ -233,13 +233,13 @@ def embed_text(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
 
 
 def build_taxonomy(spark: SparkSession, data_dir: str, k_values: range = range(10, 34),
-                   encoder=None, out_path: str | None = None) -> DataFrame:
-    """Representative texts -> vectors -> K by the elbow rule -> label clusters."""
-    vectors = embed_text(spark, data_dir, encoder).persist()
-    curve = TA.kmeans_sweep(vectors, k_values)
-    chosen = TA.elbow_k(curve.select("k", "inertia")).where("chosen").first()
-    k = int(chosen["k"]) if chosen else max(k_values)
-    assigned = TA.kmeans_assign(vectors, k, seeds=(42,))
+                   encoder=None, out_path: str | None = None, seeds: tuple = (42,)) -> DataFrame:
+    """Representative texts -> vectors -> K by the elbow rule -> label clusters,
+    each K by the best of ``seeds`` K-means starts."""
+    vectors = materialize(embed_text(spark, data_dir, encoder))
+    models = TA.kmeans_fits(vectors.select("embedding"), k_values, seeds)
+    k = int(TA.elbow_k(TA.inertia_curve(spark, models)).where("chosen").first()["k"])
+    assigned = TA.assign_clusters(vectors, models[k])
     path = out_path or work_path(spark, "taxonomy", unique=True)
     assigned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).withColumn("k", F.lit(k))

@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from stepwise.operators import taxonomy as TA
@@ -143,3 +144,12 @@ def test_planted_groups_are_recovered(spark):
     got["group"] = got["preferred_label"].str[1]
     assert got.groupby("group")["cluster_id"].nunique().max() == 1
     assert got["cluster_id"].nunique() == 4
+
+
+def test_kmeans_keeps_the_best_start(spark, sf_dir):
+    vectors = jobs._t(spark, sf_dir).label_vectors.select("embedding")
+    seeds = (1, 2, 3)
+    costs = [TA.kmeans_fits(vectors, [12], [seed])[12].summary.trainingCost for seed in seeds]
+    best = TA.kmeans_sweep(vectors, range(12, 13), seeds).first()
+    assert best.inertia == pytest.approx(min(costs), rel=1e-6)
+    assert max(costs) > min(costs) * (1 + 1e-6)

@@ -7,7 +7,8 @@ folder that all executors share and reads it again for the next stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm.bpe import encode_and_decode
@@ -48,9 +49,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixed_documents(docs)
 
 
+def place_in_files(docs: DataFrame) -> Column:
+    """A value that ascends in the order in which the rows of ``docs`` were
+    written. Spark reads files in an order of its own, so this comes from the
+    names of the files (a longer name has a higher number) and the rows in them.
+    Rows that aren't read from files have the order of the DataFrame."""
+    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    try:
+        docs.select(name, row)
+    except AnalysisException:
+        name, row = F.lit(""), F.monotonically_increasing_id()
+    return F.struct(F.length(name).alias("name_length"), name.alias("file"), row.alias("row"))
+
+
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
-    return encode_and_decode(docs, word_tokenizer())
+    """Token ids of every document, and the text they decode to. Sorting by
+    ``position`` gives the mixed order."""
+    return encode_and_decode(docs, word_tokenizer(), place_in_files(docs))
 
 
 STAGES = [

@@ -19,7 +19,9 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from stepwise.llm.batches import slices
@@ -151,13 +153,14 @@ def _codec(definition: str) -> BytePairCodec:
     return BytePairCodec(definition)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, position: Column | None = None) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     Returns ``doc_id``, ``ids`` (binary, little-endian unsigned 32-bit
     integers), ``n_tokens`` and ``decoded``, one row per input row. A null or
     empty text has no ids and decodes to the empty string; a null ``doc_id``
-    stays null; repeated rows each give a row; other columns are ignored.
+    stays null; repeated rows each give a row; other columns are ignored. The
+    values of ``position``, if given, are handed on in a column of that name.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
@@ -171,7 +174,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 "ids": pa.array(ids, pa.binary()),
                 "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
                 "decoded": pa.array(map(codec.decode, ids), pa.string()),
-            })
+            } | dict(zip(batch.schema.names[2:], batch.columns[2:])))
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
-        run, "doc_id long, ids binary, n_tokens long, decoded string")
+    handed_on = [] if position is None else [position.alias("position")]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *handed_on)
+    schema = StructType.fromDDL("doc_id long, ids binary, n_tokens long, decoded string")
+    return texts.mapInArrow(run, StructType(schema.fields + texts.schema.fields[2:]))

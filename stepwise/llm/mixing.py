@@ -1,82 +1,64 @@
 """Mixing the documents of several sources to target weights.
 
-Each source's documents are numbered and cut into blocks. Block ``i`` of a
-source that gets ``w`` of every ``p`` places is released at place floor(i p/w)
-and due by ceil((i+1) p/w), and of the released blocks the one due first goes
-next. At every place, each source then has had its share to within less than
-one block. The order repeats after ``p`` places, so it is worked out once for
-the few sources and applied to all blocks at once. When a source runs out, the
-others go on in proportion to their weights.
+Each source's documents are numbered and cut into blocks. If all sources were
+read at once, each at a speed in proportion to its weight, every block would be
+read during some stretch of the mix. A block is released at the place where its
+stretch starts and due where it ends, and of the released blocks the one due
+first goes next. At every place, each source then has had its share to within
+less than one block, however long the mix is: the weights are never rounded.
+When a source runs out, the others go on in proportion to their weights.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Places after which the order repeats; weights are rounded to shares of it.
-PERIOD = 1000
 #: Sources mixed one by one; those beyond, the smallest, share one lane.
 MAX_LANES = 200
 
 
-def whole_shares(weights: Mapping[int, float], period: int = PERIOD) -> dict[int, int]:
-    """Places of each lane in a period: at least one, ``period`` in all."""
-    total = sum(weights.values())
-    exact = {lane: max(1.0, weight * period / total) for lane, weight in weights.items()}
-    shares = {lane: math.floor(x) for lane, x in exact.items()}
-    by_rest = sorted(exact, key=lambda lane: (shares[lane] - exact[lane], lane))
-    missing = period - sum(shares.values())
-    for i in range(max(0, missing)):
-        shares[by_rest[i % len(by_rest)]] += 1
-    while missing < 0:                       # lanes that were raised to one place
-        largest = max(shares, key=lambda lane: (shares[lane], -lane))
-        shares[largest] -= 1
-        missing += 1
-    return shares
-
-
-def one_period(shares: Mapping[int, int]) -> list[int]:
-    """The lane at each place of a period, earliest deadline first."""
-    period = sum(shares.values())
-    released = [[] for _ in range(period)]
-    for lane, share in shares.items():
-        for i in range(share):
-            released[i * period // share].append((-(-(i + 1) * period // share), lane))
-    order, waiting = [], []
-    for new in released:
-        for block in new:
-            heapq.heappush(waiting, block)
-        order.append(heapq.heappop(waiting)[1])
+def lane_order(sizes: Sequence[int], weights: Sequence[float], block_docs: int) -> np.ndarray:
+    """The lane of the block at each place of the mix, for lanes of ``sizes``
+    documents. A last block that isn't full takes its lane less time."""
+    size, weight = np.asarray(sizes, np.int64), np.asarray(weights, float)
+    full, rest = size // block_docs, size % block_docs
+    # Blocks a lane goes through in a unit of time: ``weight``, then ``last`` in a block that isn't full.
+    last = np.where(rest > 0, weight * block_docs / np.maximum(rest, 1), 0.0)
+    turn, end = full / weight, size / block_docs / weight
+    times, slower = np.concatenate([turn, end]), np.concatenate([weight - last, last])
+    by_time = np.argsort(times, kind="stable")
+    times = np.concatenate([[0.0], times[by_time]])
+    speed = np.cumsum(slower[by_time][::-1])[::-1]           # of all lanes, up to each of the times
+    places = np.concatenate([[0.0], np.cumsum(speed * np.diff(times))])
+
+    released, due, lanes = [], [], []
+    for lane in range(len(size)):
+        edge = np.arange(full[lane] + (rest[lane] > 0) + 1)
+        at = np.interp(np.where(edge > full[lane], end[lane], edge / weight[lane]), times, places)
+        released.append(np.floor(at[:-1] + 1e-6).astype(np.int64))
+        due.append(np.ceil(at[1:] - 1e-6).astype(np.int64))
+        lanes.append(np.full(len(edge) - 1, lane))
+    if not lanes:
+        return np.zeros(0, np.int64)
+    released, lanes = np.concatenate(released), np.concatenate(lanes)
+    first = np.argsort(released, kind="stable")
+    starts, keys = released[first].tolist(), (np.concatenate(due) * len(size) + lanes)[first].tolist()
+    order, waiting, entered = np.empty(len(keys), np.int64), [], 0
+    for place in range(len(keys)):
+        while entered < len(keys) and (starts[entered] <= place or not waiting):
+            heapq.heappush(waiting, keys[entered])
+            entered += 1
+        order[place] = heapq.heappop(waiting) % len(size)
     return order
 
 
-def phases(blocks: Mapping[int, int], weights: Mapping[int, float], period: int = PERIOD) -> list[tuple]:
-    """The order of all blocks, as (lane, first block, end block, first place,
-    period, places of the lane in a period): one entry for each lane and stretch
-    between two sources running out."""
-    done, place, out = dict.fromkeys(blocks, 0), 0, []
-    while active := {lane: weights[lane] for lane, n in blocks.items() if done[lane] < n}:
-        order = one_period(whole_shares(active, period))
-        places: dict[int, list[int]] = {lane: [] for lane in active}
-        for at, lane in enumerate(order):
-            places[lane].append(at)
-        left = {lane: blocks[lane] - done[lane] for lane in active}
-        # The place just after the last block of the first lane to run out.
-        length = min((left[lane] - 1) // len(own) * period + own[(left[lane] - 1) % len(own)] + 1
-                     for lane, own in places.items())
-        for lane, own in places.items():
-            taken = length // period * len(own) + sum(at < length % period for at in own)
-            out.append((lane, done[lane], done[lane] + taken, place, period, own))
-            done[lane] += taken
-        place += length
-    return out
-
-
 def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                 block_docs: int = 64) -> DataFrame:
     """Place every document in a mix of all sources.
@@ -119,19 +101,12 @@ def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = No
                 .withColumn("number", F.col("number") + F.col("offset"))
                 .withColumn("block", F.floor(F.col("number") / block_docs)))
 
-    plan: dict[int, list] = {}
-    for lane, *entry in phases({lane: -(-size // block_docs) for lane, size in sizes.items()}, target):
-        plan.setdefault(lane, []).append(tuple(entry))
-    schedule = spark.createDataFrame(
-        list(plan.items()), "lane int, stretches array<struct<first:long,end:long,place:long,period:int,places:array<int>>>")
-
-    def slot(stretch):
-        at, per = F.col("block") - stretch["first"], F.size(stretch["places"])
-        return stretch["place"] + F.floor(at / per) * stretch["period"] + F.get(stretch["places"], (at % per).cast("int"))
-
-    own = F.filter("stretches", lambda s: (F.col("block") >= s["first"]) & (F.col("block") < s["end"]))
+    order = lane_order([sizes[lane] for lane in sorted(sizes)], [target[lane] for lane in sorted(sizes)], block_docs)
+    ends = np.concatenate([[0], np.cumsum(np.bincount(order, minlength=len(sizes)))]).astype(np.int32)
+    slots = pa.ListArray.from_arrays(ends, np.argsort(order, kind="stable"))
+    schedule = spark.createDataFrame(pa.table({"lane": pa.array(range(len(sizes)), pa.int32()), "slots": slots}))
     return (numbered.join(F.broadcast(schedule), "lane")
-            .withColumn("slot", F.transform(own, slot)[0].cast("long"))
+            .withColumn("slot", F.get("slots", F.col("block").cast("int")))
             .select("row", "block", "slot", (F.col("slot") * block_docs + F.col("number") % block_docs).alias("position")))
 
 

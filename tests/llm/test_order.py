@@ -1,5 +1,6 @@
 """Exact search and source mixing against brute force."""
 
+import math
 import random
 
 import numpy as np
@@ -35,16 +36,15 @@ def test_bounds_hold_and_meet_when_all_is_read():
     assert (lower == upper).all()
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_each_source_keeps_its_share_to_within_a_block(seed):
-    draw = random.Random(seed)
-    weights = {lane: draw.uniform(0.1, 9) for lane in range(draw.randint(1, 12))}
-    shares = M.whole_shares(weights)
-    assert sum(shares.values()) == M.PERIOD and min(shares.values()) >= 1
-    done = dict.fromkeys(shares, 0)
-    for place, lane in enumerate(M.one_period(shares), 1):
-        done[lane] += 1
-        assert all(abs(done[x] - place * share / M.PERIOD) < 1 for x, share in shares.items())
+@pytest.mark.parametrize("weights", [[1.0, 1.0, 1.0], [1.0, 3000.0, 0.7], *[
+    [random.Random(seed).uniform(0.1, 9) for _ in range(seed * 3 + 2)] for seed in range(5)]])
+def test_each_source_keeps_its_exact_share_to_within_a_block(weights):
+    blocks = 60_000
+    order = M.lane_order([math.ceil(blocks * w / sum(weights)) * 4 for w in weights], weights, 4)
+    places = np.arange(1, blocks - 2 * len(weights) - 5000)                    # before any source runs out
+    for lane, weight in enumerate(weights):
+        done = np.cumsum(order == lane)[:len(places)]
+        assert np.abs(done - places * weight / sum(weights)).max() < 1
 
 
 def test_mix_holds_every_document_once(spark, odd_documents, no_documents):

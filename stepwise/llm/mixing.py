@@ -7,12 +7,15 @@ stretch starts and due where it ends, and of the released blocks the one due
 first goes next. At every place, each source then has had its share to within
 less than one block, however long the mix is: the weights are never rounded.
 When a source runs out, the others go on in proportion to their weights.
+
+Sources of one size and weight share a lane, in which their blocks take turns;
+this keeps the bound for each of them. There can be millions of small sources,
+but only few sizes: their number is at most the root of twice the documents.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -20,19 +23,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Sources mixed one by one; those beyond, the smallest, share one lane.
-MAX_LANES = 200
+#: The table of sources is sent to all tasks if it has at most so many rows.
+SENT_SOURCES = 100_000
 
 
-def lane_order(sizes: Sequence[int], weights: Sequence[float], block_docs: int) -> np.ndarray:
-    """The lane of the block at each place of the mix, for lanes of ``sizes``
-    documents. A last block that isn't full takes its lane less time."""
+def lane_order(sizes: Sequence[int], weights: Sequence[float], block_docs: int,
+               sources: Sequence[int] | None = None) -> np.ndarray:
+    """The lane of the block at each place of the mix. A lane has one source, or
+    as many as ``sources`` says, each with ``sizes`` documents and a weight of
+    ``weights``. A last block that isn't full takes its source less time."""
     size, weight = np.asarray(sizes, np.int64), np.asarray(weights, float)
+    many = np.ones(len(size), np.int64) if sources is None else np.asarray(sources, np.int64)
     full, rest = size // block_docs, size % block_docs
-    # Blocks a lane goes through in a unit of time: ``weight``, then ``last`` in a block that isn't full.
+    # Blocks a source goes through in a unit of time: ``weight``, then ``last`` in a block that isn't full.
     last = np.where(rest > 0, weight * block_docs / np.maximum(rest, 1), 0.0)
     turn, end = full / weight, size / block_docs / weight
-    times, slower = np.concatenate([turn, end]), np.concatenate([weight - last, last])
+    times, slower = np.concatenate([turn, end]), np.concatenate([many * (weight - last), many * last])
     by_time = np.argsort(times, kind="stable")
     times = np.concatenate([[0.0], times[by_time]])
     speed = np.cumsum(slower[by_time][::-1])[::-1]           # of all lanes, up to each of the times
@@ -40,8 +46,9 @@ def lane_order(sizes: Sequence[int], weights: Sequence[float], block_docs: int)
 
     released, due, lanes = [], [], []
     for lane in range(len(size)):
-        edge = np.arange(full[lane] + (rest[lane] > 0) + 1)
-        at = np.interp(np.where(edge > full[lane], end[lane], edge / weight[lane]), times, places)
+        edge = np.arange(many[lane] * (full[lane] + (rest[lane] > 0)) + 1) / many[lane]
+        beyond = np.maximum(edge - full[lane], 0) * rest[lane] / block_docs
+        at = np.interp((np.minimum(edge, full[lane]) + beyond) / weight[lane], times, places)
         released.append(np.floor(at[:-1] + 1e-6).astype(np.int64))
         due.append(np.ceil(at[1:] - 1e-6).astype(np.int64))
         lanes.append(np.full(len(edge) - 1, lane))
@@ -59,6 +66,62 @@ def lane_order(sizes: Sequence[int], weights: Sequence[float], block_docs: int)
     return order
 
 
+def _numbered(rows: DataFrame, group: list[str], size: str, piece: int, order: list[str]) -> DataFrame:
+    """Add ``number``, counted from 0 in each group of ``size`` rows. Groups are
+    cut by ``hash`` into shards of about ``piece`` rows, as one may be huge."""
+    rows = rows.withColumn("shard", F.pmod("hash", F.floor(F.col(size) / piece) + 1))
+    before = Window.partitionBy(*group).orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.where(F.col(size) >= piece).groupBy(*group, "shard").count()
+               .select(*group, "shard", F.sum("count").over(before).alias("offset")))
+    within = Window.partitionBy(*group, "shard").orderBy("hash", *order)
+    return (rows.join(F.broadcast(offsets), [*group, "shard"], "left")
+            .withColumn("number", F.row_number().over(within) - 1 + F.coalesce("offset", F.lit(0)))
+            .drop("shard", "offset"))
+
+
+def _placed(docs: DataFrame, weights: Mapping[str | None, float] | None, block_docs: int, parts: int) -> DataFrame:
+    """The columns of ``mixed_order``, and ``part``: which of ``parts`` equal
+    stretches of the mix holds the document."""
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be positive")
+    spark = docs.sparkSession
+    sources = docs.groupBy("source").agg(F.count("*").alias("size"))
+    if weights:
+        given = spark.createDataFrame(list(weights.items()), "named string, given double")
+        sources = (sources.join(F.broadcast(given), F.col("source").eqNullSafe(F.col("named")), "left")
+                   .select("source", "size", F.coalesce("given", F.lit(1.0)).alias("weight")))
+    else:
+        sources = sources.withColumn("weight", F.sqrt("size"))
+    found = sources.groupBy("size", "weight").agg(F.count("*").alias("many")).orderBy("size", "weight").collect()
+    size, weight, many = (np.array([r[name] for r in found]) for name in ("size", "weight", "many"))
+    total = int((size * many).sum())
+
+    order = lane_order(size, weight, block_docs, many)
+    by_lane = np.argsort(order, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(order, minlength=len(found)))]).astype(np.int64)
+    held = np.full(len(order), block_docs)                  # documents of the block at each place
+    for lane in np.flatnonzero(size % block_docs if found else []):
+        held[by_lane[ends[lane + 1] - many[lane]:ends[lane + 1]]] = size[lane] % block_docs
+    part = (np.cumsum(held) - held) * parts // max(total, 1)
+    lists = {name: pa.LargeListArray.from_arrays(ends, values[by_lane]).cast(pa.list_(pa.int64()))
+             for name, values in (("slots", np.arange(len(order))), ("parts", part))}
+    schedule = spark.createDataFrame(pa.table({"lane": pa.array(range(len(found)), pa.int32())} | lists))
+
+    lanes = spark.createDataFrame([(i, *r) for i, r in enumerate(found)], "lane int, size long, weight double, many long")
+    members = _numbered(sources.join(F.broadcast(lanes), ["size", "weight"]).withColumn("hash", F.xxhash64("source")),
+                        ["lane"], "many", SENT_SOURCES, ["source"])
+    members = members.select(F.col("source").alias("own_source"), "lane", "many", "size", F.col("number").alias("member"))
+    if many.sum() <= SENT_SOURCES:
+        members = F.broadcast(members)
+    dealt = (docs.select(F.struct("*").alias("row")).withColumn("hash", F.xxhash64("row.doc_id"))
+             .join(members, F.col("row.source").eqNullSafe(F.col("own_source"))))
+    numbered = _numbered(dealt, ["lane", "member"], "size", 1 + total // 4096, ["row.doc_id"])
+    at = (F.col("block") * F.col("many") + F.col("member")).cast("int")
+    return (numbered.withColumn("block", F.floor(F.col("number") / block_docs)).join(F.broadcast(schedule), "lane")
+            .select("row", "block", F.get("slots", at).alias("slot"), F.get("parts", at).cast("int").alias("part"), "number")
+            .withColumn("position", F.col("slot") * block_docs + F.col("number") % block_docs))
+
+
 def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                 block_docs: int = 64) -> DataFrame:
     """Place every document in a mix of all sources.
@@ -72,42 +135,7 @@ def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     source of its own; documents of a source are in the order of a hash of
     their id, repeated rows together.
     """
-    if weights and min(weights.values()) <= 0:
-        raise ValueError("weights must be positive")
-    spark = docs.sparkSession
-    counts = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(MAX_LANES).collect()
-    total = docs.count()
-    lane_of = {r["source"]: lane for lane, r in enumerate(counts)}
-    sizes = {lane: r["count"] for lane, r in enumerate(counts)}
-    target = {lane: (weights.get(r["source"], 1.0) if weights else math.sqrt(r["count"])) for lane, r in enumerate(counts)}
-    if rest := total - sum(sizes.values()):
-        sizes[len(counts)], target[len(counts)] = rest, math.sqrt(rest) if not weights else 1.0
-    lanes = spark.createDataFrame([(s, lane) for s, lane in lane_of.items()], "lane_source string, lane int")
-
-    # Rows are numbered in shards of hashed ids, as one source may hold most of them.
-    shards = 128 + total // 500_000
-    source = F.col("row.source")
-    dealt = (docs.select(F.struct("*").alias("row")).withColumn("hash", F.xxhash64("row.doc_id"))
-             .withColumn("shard", F.pmod("hash", F.lit(shards)))
-             .join(F.broadcast(lanes), source.eqNullSafe(F.col("lane_source")), "left")
-             .withColumn("lane", F.coalesce("lane", F.lit(len(counts)))).drop("lane_source"))
-    before = Window.partitionBy("lane").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (dealt.groupBy("lane", "shard").count()
-               .select("lane", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    within = Window.partitionBy("shard", "lane").orderBy("hash", "row.doc_id")
-    numbered = (dealt.repartition(n, "shard").withColumn("number", F.row_number().over(within) - 1)
-                .join(F.broadcast(offsets), ["lane", "shard"])
-                .withColumn("number", F.col("number") + F.col("offset"))
-                .withColumn("block", F.floor(F.col("number") / block_docs)))
-
-    order = lane_order([sizes[lane] for lane in sorted(sizes)], [target[lane] for lane in sorted(sizes)], block_docs)
-    ends = np.concatenate([[0], np.cumsum(np.bincount(order, minlength=len(sizes)))]).astype(np.int32)
-    slots = pa.ListArray.from_arrays(ends, np.argsort(order, kind="stable"))
-    schedule = spark.createDataFrame(pa.table({"lane": pa.array(range(len(sizes)), pa.int32()), "slots": slots}))
-    return (numbered.join(F.broadcast(schedule), "lane")
-            .withColumn("slot", F.get("slots", F.col("block").cast("int")))
-            .select("row", "block", "slot", (F.col("slot") * block_docs + F.col("number") % block_docs).alias("position")))
+    return _placed(docs, weights, block_docs, 1).select("row", "block", "slot", "position")
 
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -115,8 +143,5 @@ def mixed_documents(docs: DataFrame, weights: Mapping[str | None, float] | None
     """All rows of ``docs``, with its columns, dealt to partitions and sorted in
     the mixed order: files written from it hold the mix from first to last."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = max(1, docs.count())
-    mixed = mixed_order(docs, weights, block_docs)
-    # Positions have gaps only where a source's last block isn't full.
-    part = F.least(F.floor(F.col("position") * n / last), F.lit(n - 1)).cast("int")
-    return mixed.repartitionById(n, part).sortWithinPartitions("position").select("row.*")
+    mixed = _placed(docs, weights, block_docs, n)
+    return mixed.repartitionById(n, F.col("part")).sortWithinPartitions("position").select("row.*")

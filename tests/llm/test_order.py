@@ -65,3 +65,17 @@ def test_mix_holds_every_document_once(spark, odd_documents, no_documents):
     assert M.mixed_order(no_documents).count() == M.mixed_documents(no_documents).count() == 0
     with pytest.raises(ValueError):
         M.mixed_order(odd_documents, {"s0": 0.0})
+
+
+def test_every_one_of_many_sources_has_its_share(spark):
+    """Over 200 sources, of which the smallest have the largest weights."""
+    sizes = {f"s{i}": 40 if i < 250 else 24 for i in range(300)}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))], "doc_id long, source string")
+    weights = {s: 5.0 if n == 24 else 1.0 for s, n in sizes.items()}
+    rows = M.mixed_order(docs, weights, block_docs=4).select("row.source", "block", "slot").distinct().collect()
+    assert sorted(r.slot for r in rows) == list(range(250 * 10 + 50 * 6))
+    total = sum(weights.values())
+    for r in rows:
+        if r.slot < 50 * 6 * total / 250:                  # before the first source runs out
+            share = weights[r.source] / total
+            assert r.block + 1 - (r.slot + 1) * share < 1 and r.slot * share - r.block < 1

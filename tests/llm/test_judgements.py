@@ -1,5 +1,6 @@
 """Secrets, text statistics, learned rules, languages and URL verdicts."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -128,3 +129,30 @@ def test_url_rules_and_models(spark):
         assert (r.host, r.path, r.rule) == (host, path, rule) and verdict in (None, r.verdict), url
     assert U.filter_urls(pages.where("false"), rules).count() == 0
     assert {r.verdict for r in U.filter_urls(pages, []).collect()} == {"allow"}
+
+
+def test_url_scores_count_every_judged_url(spark):
+    """Compared with plain counts of 21,000 accepted and 900 rejected URLs."""
+    urls = [f"x://a.com/{i * 7919}" for i in range(21_000)] + [f"x://b.net/é{i}" for i in range(900)] + ["x://c.org/77", "", "zz"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    held = {r.url for r in pages.where(F.pmod(F.xxhash64("url"), F.lit(U.HELD_OUT)) == 0).collect()}
+    counts = {"com": Counter(), "net": Counter()}
+    pieces = lambda url: [(data[i - k:i], data[i]) for data in [bytes(U.ORDER) + url.encode()] for i in range(U.ORDER, len(data)) for k in range(U.ORDER + 1)]
+    for url in set(urls) - held:
+        for name, own in counts.items():
+            if f".{name}/" in url:
+                own.update(pieces(url))
+                own.update(context for context, _ in pieces(url))
+
+    def likelihood(own, url):
+        total, chance = 0.0, 1 / 256
+        for context, byte in pieces(url):
+            chance = (own[context, byte] + U.STRENGTH * (chance if context else 1 / 256)) / (own[context] + U.STRENGTH)
+            total += math.log(chance) if len(context) == U.ORDER else 0
+        return total
+
+    rows = U.filter_urls(pages, [U.UrlRule("allow", "com"), U.UrlRule("block", "net")]).where("page_id % 50 = 0 or page_id >= 21900").collect()
+    for r in rows:
+        url = urls[r.page_id]
+        expected = (likelihood(counts["com"], url) - likelihood(counts["net"], url)) / max(1, len(url.encode()))
+        assert math.isclose(r.score, expected, abs_tol=1e-9), url

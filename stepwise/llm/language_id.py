@@ -15,13 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise.llm.batches import slices
 
 SLOTS = 4096
-#: Labelled texts per language that centroids are clustered from, at most about.
+#: Distinct labelled texts per language that centroids are clustered from, at most.
 SAMPLE_TEXTS = 600
 CENTROIDS = 4
 
@@ -107,22 +107,29 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return found.get(-1, 0), np.array([found.get(i, 0) for i in range(SLOTS)])
 
 
+def distinct_texts(known: DataFrame, limit: int) -> dict[str, list[str]]:
+    """Up to ``limit`` distinct texts with a letter of every language that has
+    one: those with the smallest hashes, however many copies there are."""
+    rows = known.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
+    smallest = Window.partitionBy("lang").orderBy("hash")
+    chosen = (rows.select("lang", "hash").distinct().withColumn("place", F.row_number().over(smallest))
+              .where(F.col("place") <= limit).select("lang", "hash"))
+    texts: dict[str, list[str]] = {}
+    for r in sorted(rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text").distinct().collect()):
+        texts.setdefault(r.lang, []).append(r.text)
+    return texts
+
+
 def learn_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from all rows with ``text`` and ``lang``. The IDF weights count
-    every text; centroids come from about ``sample_texts`` texts per language,
-    chosen by a hash of the text."""
+    every text; centroids come from up to ``sample_texts`` distinct texts per
+    language, chosen by a hash of the text."""
     known = docs.where("text is not null and lang is not null").select("text", "lang")
     texts, held = document_frequencies(known)
     idf = np.log((1 + texts) / (1 + held)).astype(np.float32) + 1
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, sample_texts / size)).otherwise(share)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).collect() if sizes else []
-    sample.sort(key=lambda r: (r.lang, r.text))
     model = LanguageModel([], idf, np.zeros((0, SLOTS), np.float32), np.zeros(0))
-    for lang in sorted(sizes):
-        counts = [c for r in sample if r.lang == lang and (c := ngram_counts(r.text)) is not None]
+    for lang, own_texts in distinct_texts(known, sample_texts).items():
+        counts = [c for text in own_texts if (c := ngram_counts(text)) is not None]
         if counts:
             vectors = model.vectors(counts)
             own = _clusters(vectors, centroids)

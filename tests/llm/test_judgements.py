@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stepwise.llm import quality_rules as Q
 from stepwise.llm import secret_scan as SS
 from stepwise.llm import url_filter as U
+from stepwise.llm import language_id as L
 from stepwise.llm.language_id import identify_languages, learn_languages
 
 RULES = SS.BASE_RULES + SS.FORMAT_RULES
@@ -109,6 +110,16 @@ def test_languages_of_held_out_documents(spark, sf_dir, odd_documents, no_docume
     assert identify_languages(no_documents, model).count() == 0
 
 
+def test_every_language_is_learned_from_a_bounded_sample(spark):
+    """Texts made up for the test: one with very many copies, and many distinct ones."""
+    docs = spark.range(60_000).selectExpr("'xx' lang", "'lamp river stone' text").unionAll(
+        spark.range(500).selectExpr("'yy' lang", "concat('blaue Lampe ', id) text")).unionAll(
+        spark.range(500).selectExpr("'zz' lang", "if(id = 7, 'une lampe', string(id)) text"))
+    texts = L.distinct_texts(docs, 40)
+    assert {lang: len(set(own)) for lang, own in texts.items()} == {lang: len(own) for lang, own in texts.items()} == {"xx": 1, "yy": 40, "zz": 1}
+    assert set(learn_languages(docs, 40).languages) == {"xx", "yy", "zz"}
+
+
 def test_url_rules_and_models(spark):
     rules = [U.UrlRule("allow", "com"), U.UrlRule("block", "example.com", "/en/"), U.UrlRule("allow", "www.example.com", "/en/"),
              U.UrlRule("block", "net")]

@@ -1,20 +1,21 @@
 """Next-cluster model: the cluster of a history's next step from its text.
 
-Features are token counts hashed into a fixed width, each token counted twice:
-once plain and once tagged with how many steps lie after it (capped), so the
-model sees order without a sequence network. A multinomial logistic
-regression is fitted with every sample weighted by its class weight. Only
-the coefficient matrix (classes x hash width) is held by the driver; the
-samples stay distributed.
+Features are token counts, each token counted twice: once plain and once
+tagged with how many steps lie after it (capped), so the model sees order
+without a sequence network. Every term of the train samples has a feature of
+its own. A multinomial logistic regression is fitted, until it converges, with
+every sample weighted by its class weight. Only the terms and the coefficient
+matrix (classes x terms) are held by the driver; the samples stay distributed.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,7 @@ class ClusterConfig:
     reg_param: float = 0.01
     elastic_net: float = 0.0
     recency_cap: int = 3
-    hash_bits: int = 14
-    max_iter: int = 20
+    max_iter: int = 1000
 
 
 def step_terms(tokens: Column | str, recency_cap: int) -> Column:
@@ -62,12 +62,22 @@ def fit(train: DataFrame, weights: DataFrame, k: int, cfg: ClusterConfig) -> Pip
     w = weights.select(F.col("cluster_id").alias("target"), F.col("weight").alias("w"))
     data = _with_terms(train.join(F.broadcast(w), "target"), cfg).select("terms", _label(k), "w")
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << cfg.hash_bits),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1),
         LogisticRegression(family="multinomial", weightCol="w", regParam=cfg.reg_param,
                            elasticNetParam=cfg.elastic_net, maxIter=cfg.max_iter,
                            probabilityCol="prob", rawPredictionCol="raw"),
     ])
-    return pipeline.fit(data)
+    model = pipeline.fit(data)
+    if not progress(model, cfg)["converged"]:
+        warnings.warn(f"the next-cluster model still improved after {cfg.max_iter} iterations", stacklevel=2)
+    return model
+
+
+def progress(model: PipelineModel, cfg: ClusterConfig) -> dict:
+    """Terms and iterations of a model just fitted, and whether it converged."""
+    terms, regression = model.stages
+    n = regression.summary.totalIterations
+    return {"n_terms": len(terms.vocabulary), "iterations": n, "converged": n < cfg.max_iter}
 
 
 def score(model: PipelineModel, samples: DataFrame, cfg: ClusterConfig, keep: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from stepwise.sources.tables import Tables
 #: Bundles trained in this process, by data folder, job and configuration.
 _BUNDLES: dict[tuple[str, str, str], str] = {}
 
-DEFAULT_GRID = [NC.ClusterConfig(reg_param=r, recency_cap=c) for r in (0.01, 0.1) for c in (1, 3)]
+DEFAULT_GRID = [NC.ClusterConfig(reg_param=r, recency_cap=c) for r in (0.001, 0.01, 0.1, 1.0) for c in (1, 2, 3, 5)]
 
 
 class ClusterData:
@@ -89,25 +89,25 @@ def grid_search(spark: SparkSession, data_dir: str, grid: list | None = None,
         scored = NC.score(model, data.held_out, cfg, ["sample_id", "split", "target"])
         val = NC.evaluate(scored, data.weights, "validation").first()
         loss = val["weighted_loss"] if val else None
-        rows.append([i, cfg.reg_param, cfg.recency_cap, cfg.hash_bits,
-                     loss, val["accuracy"] if val else None, None, None, False])
+        rows.append([i, cfg.reg_param, cfg.recency_cap, loss, val["accuracy"] if val else None,
+                     None, None, False, *NC.progress(model, cfg).values()])
         if loss is not None and (best is None or loss < best[1]):
             best = (i, loss, model, scored)
     bundle = None
     if best is not None:
         test = NC.evaluate(best[3], data.weights, "test").first()
         row = rows[best[0]]
-        row[6] = test["weighted_loss"] if test else None
-        row[7] = test["accuracy"] if test else None
-        row[8] = True
+        row[5] = test["weighted_loss"] if test else None
+        row[6] = test["accuracy"] if test else None
+        row[7] = True
         if save_best:
             bundle = work_path(spark, "bundles", "next_cluster", unique=True)
             NC.save(bundle, best[2], grid[best[0]], data.k, V.token_vocabulary(data.train),
                     data.names, data.counts)
     out = spark.createDataFrame(
         [tuple(r) for r in rows],
-        "config_id int, reg_param double, recency_cap int, hash_bits int, val_loss double, "
-        "val_accuracy double, test_loss double, test_accuracy double, chosen boolean")
+        "config_id int, reg_param double, recency_cap int, val_loss double, val_accuracy double, test_loss double, "
+        "test_accuracy double, chosen boolean, n_terms int, iterations int, converged boolean")
     return out.withColumn("bundle", F.when(F.col("chosen"), F.lit(bundle)))
 
 

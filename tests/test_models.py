@@ -58,6 +58,15 @@ def test_next_cluster_learns_order(cluster_data):
     assert {len(r["probs"]) for r in scored.select("probs").collect()} == {cluster_data.k}
 
 
+def test_next_cluster_fits_until_it_converges_with_a_feature_for_every_term(cluster_data):
+    cfg = NC.ClusterConfig(reg_param=1e-6)
+    model = NC.fit(cluster_data.train, cluster_data.weights, cluster_data.k, cfg)
+    terms = cluster_data.train.select(F.explode(NC.step_terms("tokens", cfg.recency_cap))).distinct().count()
+    progress = NC.progress(model, cfg)
+    assert progress["converged"] and progress["n_terms"] == terms
+    assert len(set(TR.DEFAULT_GRID)) == 16
+
+
 def test_next_cluster_bundle_round_trip_and_request_laws(spark, cluster_data, scratch):
     cfg = NC.ClusterConfig(max_iter=30)
     model = NC.fit(cluster_data.train, cluster_data.weights, cluster_data.k, cfg)

@@ -19,6 +19,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -121,7 +122,7 @@ class BytePairCodec:
             self._normalizer.normalize_str(letters))] == [letters]
         self._memory = WordMemory(self._encode_words)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
         return self._memory.ids(texts)
 
@@ -168,12 +169,12 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, position: Column | N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition)
         for batch in slices(batches):
-            ids = codec.encode(batch.column(1).to_pylist())
+            ids = codec.encode(batch.column(1))
             yield pa.record_batch({
                 "doc_id": batch.column(0),
-                "ids": pa.array(ids, pa.binary()),
-                "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                "decoded": pa.array(map(codec.decode, ids), pa.string()),
+                "ids": ids,
+                "n_tokens": pc.divide(pc.binary_length(ids), 4).cast(pa.int64()),
+                "decoded": pa.array(map(codec.decode, ids.to_pylist()), pa.string()),
             } | dict(zip(batch.schema.names[2:], batch.columns[2:])))
 
     handed_on = [] if position is None else [position.alias("position")]

@@ -18,6 +18,7 @@ from stepwise.llm.bpe import encode_and_decode
 from stepwise.llm.language_id import identify_languages, learn_languages
 from stepwise.llm.line_dedup import LineIndex, drop_repeated_lines
 from stepwise.llm.mixing import mixed_order
+from stepwise.llm.packing import pack_documents
 from stepwise.llm.quality_rules import judge, labelled_statistics, learn_rules
 from stepwise.llm.secret_scan import BASE_RULES, FORMAT_RULES, as_text, find_secrets
 from stepwise.llm.simhash import near_duplicate_groups
@@ -125,3 +126,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     rules = learn_rules(*labelled_statistics(docs, table(spark, data_dir, "labels")))
     return judge(docs, rules)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048
+    tokens, with a checksum of its ids."""
+    pieces = pack_documents(table(spark, data_dir, "documents"), word_tokenizer(), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

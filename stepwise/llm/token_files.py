@@ -10,11 +10,8 @@ Any zstandard tool can decompress a whole file.
 
 from __future__ import annotations
 
-import functools
-import re
 import struct
 import uuid
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -25,16 +22,14 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stepwise.llm.batches import slices
-from stepwise.llm.words import WordMemory
+from stepwise.llm.words import library_memory
 
 IDS_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")        # frames, flags (128: with checksums), magic
 NO_ID = np.iinfo(np.int64).min        # stands for a null doc_id
-LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
 def _checksum(data: bytes) -> int:
@@ -97,37 +92,6 @@ class TokenFileReader:
         return ids
 
 
-@functools.lru_cache(maxsize=2)
-def _library_memory(definition: str) -> WordMemory:
-    """Word ids by the ``tokenizers`` library, kept by a worker between tasks.
-
-    Words of small Latin letters go straight to the library's model if the
-    steps before it only spell each letter in the model's own signs.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    model, cut = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
-    letters = "".join(filter(LETTERS.fullmatch, map(chr, range(256))))
-    spelling = {ord(c): "".join(piece for piece, _ in cut(c)) for c in letters}
-
-    def by_model(word: str) -> list[int]:
-        return [token.id for token in model.tokenize(word if word.isascii() else word.translate(spelling))]
-
-    direct = (all(spelling[ord(c)] == c for c in letters if c.isascii())
-              and by_model(letters) == tokenizer.encode(letters, add_special_tokens=False).ids
-              and not any(LETTERS.fullmatch(t.content) for t in tokenizer.get_added_tokens_decoder().values()))
-
-    def encode(words: list[str]) -> list[bytes]:
-        found = {w: array("I", by_model(w)).tobytes() for w in words if direct and LETTERS.fullmatch(w)}
-        others = [w for w in words if w not in found]
-        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(
-            others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True))
-        return [found[word] for word in words]
-
-    return WordMemory(encode)
-
-
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
                       partitions: int | None = None) -> DataFrame:
     """Encode every whole text, append ``end_id`` and write token files below
@@ -152,9 +116,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     cuts = np.array(docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _library_memory(definition)
-        for batch in slices(batches):
-            frames = [TokenFileWriter.frame(ids + end) for ids in memory.ids(batch.column(1).to_pylist())]
+        memory = library_memory(definition)
+        for batch in slices(batches, 1024):
+            frames = [TokenFileWriter.frame(ids + end) for ids in memory.ids(batch.column(1)).to_pylist()]
             shards = np.searchsorted(cuts, batch.column(0).fill_null(NO_ID).to_numpy())
             packed, sizes, checksums = zip(*frames)
             yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "doc_id": batch.column(0), "frame": pa.array(packed, pa.binary()),

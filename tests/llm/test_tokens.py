@@ -4,10 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from stepwise.llm import token_files as TF
+from stepwise.llm import words as W
 from stepwise.llm.bpe import BytePairCodec, encode_and_decode
 from stepwise.session import work_path
 
@@ -34,7 +36,7 @@ def test_codec_equals_the_library_on_random_text(path, library):
     texts = ["".join(draw.choices(signs, k=draw.randint(0, 80))) for _ in range(3000)] + ["ab" * 5000, "a" * 5000]
     with open(path, encoding="utf-8") as file:
         codec = BytePairCodec(file.read())
-    for text, ids in zip(texts, codec.encode(texts)):
+    for text, ids in zip(texts, codec.encode(pa.array(texts)).to_pylist()):
         assert ids == as_bytes(library, text), text[:80]
         assert codec.decode(ids) == library.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
 
@@ -80,3 +82,19 @@ def test_reader_touches_only_the_frames_asked_for_and_finds_damage(tmp_path):
     assert reader.read(2) == bytes(range(40)) * 3
     with pytest.raises(ValueError, match="document 0"):
         reader.read(0)
+
+
+def test_word_memory_is_bounded_and_keeps_recent_words(monkeypatch):
+    monkeypatch.setattr(W, "MAX_ENTRIES", 100)
+    asked = []
+
+    def compute(keys):
+        asked.extend(keys)
+        return [key.encode() for key in keys]
+
+    memory = W.Recent(compute)
+    for i in range(200):
+        keys = ["often", f"once{i}", "x" * 1000 + str(i)]         # long words aren't kept
+        assert memory.look_up(keys) == [key.encode() for key in keys]
+        assert len(memory) <= 110
+    assert asked.count("often") == 1

@@ -25,6 +25,7 @@ from stepwise.llm.simhash import near_duplicate_groups
 from stepwise.llm.token_files import read_token_files, write_token_files
 from stepwise.llm.top_k import top_k
 from stepwise.llm.url_filter import UrlRule, filter_urls
+from stepwise.llm.whitening import whiten
 from stepwise.session import work_path
 from stepwise.sources.tables import table_path
 
@@ -36,6 +37,9 @@ URL_RULES = [
     UrlRule("block", "net", "/fr/"),
 ]
 
+#: Whether an embedding is there and holds only finite numbers.
+FINITE = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -102,8 +106,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches, by inner product of whole-number vectors, of every
     twentieth embedding among all others."""
-    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    vectors = table(spark, data_dir, "embeddings").where(finite).select(
+    vectors = table(spark, data_dir, "embeddings").where(FINITE).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
     return top_k(vectors, "vec_id % 20 = 0", k=20)
 
@@ -134,3 +137,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(table(spark, data_dir, "documents"), word_tokenizer(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first eight principal components, each scaled to
+    variance 1, from whole-number vectors: one row for each vector and component.
+    ``deviation`` is null where it exceeds a long."""
+    vectors = table(spark, data_dir, "embeddings").where(FINITE).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000).alias("vector"))
+    found = whiten(vectors, components=8).select(
+        "vec_id", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "explained", "identity_error",
+        F.posexplode("whitened").alias("at", "whitened"))
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                        F.element_at("explained", F.col("at") + 1).alias("explained"), "identity_error")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm.bpe import encode_and_decode
+from stepwise.llm.collocations import collocations
 from stepwise.llm.language_id import identify_languages, learn_languages
 from stepwise.llm.line_dedup import LineIndex, drop_repeated_lines
 from stepwise.llm.mixing import mixed_order
@@ -150,3 +151,9 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.posexplode("whitened").alias("at", "whitened"))
     return found.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
                         F.element_at("explained", F.col("at") + 1).alias("explained"), "identity_error")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language, such as fixed expressions
+    and names, to extend a vocabulary with."""
+    return collocations(table(spark, data_dir, "documents"), min_count=30, top=2000)

@@ -8,7 +8,8 @@ filters are lossless: every entry can be turned back into its words. A filter is
 sorted, and merging the filters of a shard adds up the counts of equal entries.
 
 Only words that are frequent themselves can be part of a frequent phrase, so
-only these get numbers.
+only these get numbers. Pairs are counted first, and longer phrases only where
+every pair in them may be frequent.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ from stepwise.session import materialize, work_path
 #: Bytes in lower case, with line feeds for all signs that end a piece of text.
 PLAIN_BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
+#: Bits of the filter of frequent pairs, whatever their number.
+PAIR_BITS = 2**26
+
 #: Odd multipliers of the permutation's steps, one for each step.
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
 
@@ -42,22 +47,34 @@ def number_words(texts: list[bytes]) -> tuple[np.ndarray, list[str], np.ndarray]
     text = b"\n".join(texts).translate(PLAIN_BYTES).replace(b"\n", b" \n ")
     found = pc.split_pattern(pa.array([text], pa.string()), " ").flatten().dictionary_encode()
     words, codes = found.dictionary.to_numpy(zero_copy_only=False), found.indices.to_numpy()
-    is_word = (words != "") & (words != "\n")
-    numbers = np.where(is_word, np.cumsum(is_word), 0).astype("<u4")
     counts = np.bincount(codes, minlength=len(words))
-    return numbers[codes[words[codes] != ""]], words[is_word].tolist(), counts[is_word]
+    is_word = (words != "") & (words != "\n")
+    order = np.argsort(np.where(is_word, -counts, 1), kind="stable")[:is_word.sum()]      # small numbers for common words
+    numbers = np.zeros(len(words), "<u4")
+    numbers[order] = np.arange(1, len(order) + 1)
+    return numbers[codes[words[codes] != ""]], words[order].tolist(), counts[order]
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed byte by byte, as their upper bytes are mostly 0."""
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def numbered_texts(docs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Texts in chunks of one language each: ``chunk``, ``lang``, ``text`` (word
-    numbers, 32 bits each), ``words`` and ``counts``."""
+    """Texts in chunks of one language each: ``chunk``, ``lang``, ``text`` (squeezed
+    word numbers), ``words`` and ``counts``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, chunk = defaultdict(list), 0, TaskContext.get().partitionId() << 33
 
         def rows():
             for at, (lang, texts) in enumerate(waiting.items()):
                 numbers, words, counts = number_words(texts)
-                yield pa.record_batch([[chunk + at], [lang], [numbers.tobytes()], pa.array([words], pa.list_(pa.string())),
+                yield pa.record_batch([[chunk + at], [lang], [squeeze(numbers)], pa.array([words], pa.list_(pa.string())),
                                        pa.array([counts], pa.list_(pa.int64()))], ["chunk", "lang", "text", "words", "counts"])
 
         for batch in slices(batches):
@@ -79,44 +96,47 @@ def numbered_texts(docs: DataFrame, chunk_bytes: int) -> DataFrame:
 # ---------------------------------------------------------- quotient filters
 
 class PhraseCodec:
-    """Packs phrases of up to four word numbers of ``bits`` bits and permutes
-    them. Left and right half hold two words each; absent words are 0."""
+    """Packs phrases of ``n`` word numbers of ``bits`` bits into two parts of
+    one or two words each, and permutes them."""
 
-    def __init__(self, bits: int, quotient_bits: int):
-        self._bits, self._half = np.uint64(bits), 2 * bits
-        self._mask = np.uint64(2 ** self._half - 1)
-        self._quotient_bits = min(quotient_bits, self._half)
+    def __init__(self, n: int, bits: int, quotient_bits: int):
+        self.n, self._bits = n, np.uint64(bits)
+        self._sizes = (n + 1) // 2 * bits, n // 2 * bits
+        self._rest = max(0, self._sizes[0] - quotient_bits)
 
-    def _mixed(self, half: np.ndarray, step: int) -> np.ndarray:
-        product = (half ^ half >> np.uint64(self._half // 2 + 1)) * np.uint64(MIXERS[step])
-        return product >> np.uint64(64 - self._half)
+    def _mixed(self, part: np.ndarray, step: int) -> np.ndarray:
+        product = (part ^ part >> np.uint64(self._sizes[1 - step % 2] // 2 + 1)) * np.uint64(MIXERS[step])
+        return product >> np.uint64(64 - self._sizes[step % 2])
 
-    def encode(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        left, right = (a << self._bits | b for a, b in (words[:2], words[2:]))
+    def encode(self, words: list[np.ndarray]) -> list[np.ndarray]:
+        half = (self.n + 1) // 2
+        parts = [part[0] if len(part) == 1 else part[0] << self._bits | part[1] for part in (words[:half], words[half:])]
         for step in range(len(MIXERS)):
-            left, right = right, left ^ self._mixed(right, step)
-        return left, right
+            parts[step % 2] = parts[step % 2] ^ self._mixed(parts[1 - step % 2], step)
+        return parts
 
     def decode(self, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+        parts = [left, right]
         for step in reversed(range(len(MIXERS))):
-            left, right = right ^ self._mixed(left, step), left
-        low = np.uint64(2 ** int(self._bits) - 1)
-        return [left >> self._bits, left & low, right >> self._bits, right & low]
+            parts[step % 2] = parts[step % 2] ^ self._mixed(parts[1 - step % 2], step)
+        low, words = np.uint64(2 ** int(self._bits) - 1), []
+        for part, size in zip(parts, self._sizes):
+            words += [part] if size == self._bits else [part >> self._bits, part & low]
+        return words
 
     def split(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Quotient, and what remains of the left half."""
-        rest = self._half - self._quotient_bits
-        if rest == 64:
+        """Quotient, and what remains of the left part."""
+        if self._rest == 64:
             return np.zeros(len(left), np.int64), left
-        return (left >> np.uint64(rest)).astype(np.int64), left & np.uint64(2 ** rest - 1)
+        return (left >> np.uint64(self._rest)).astype(np.int64), left & np.uint64(2 ** self._rest - 1)
 
     def join(self, quotient: int, rest: np.ndarray) -> np.ndarray:
-        return rest | np.uint64(quotient << self._half - self._quotient_bits if quotient else 0)
+        return rest | np.uint64(quotient << self._rest if quotient else 0)
 
     @property
     def widths(self) -> tuple[int, int]:
         """Bytes of a remainder's two parts."""
-        return max(1, -(-(self._half - self._quotient_bits) // 8)), -(-self._half // 8)
+        return max(1, -(-self._rest // 8)), -(-self._sizes[1] // 8)
 
 
 def _to_bytes(numbers: np.ndarray, width: int) -> np.ndarray:
@@ -141,26 +161,50 @@ def _sorted_counts(left: np.ndarray, right: np.ndarray, counts: np.ndarray | Non
     return left[first], right[first], sums
 
 
-def phrase_filters(text: np.ndarray, codec: PhraseCodec) -> Iterator[dict]:
-    """The filters of one chunk, a part for each quotient and phrase length.
-    ``text`` holds word numbers, with 0 for rare words and ends of pieces."""
-    none = np.zeros(len(text), np.uint64)
-    for n in (2, 3, 4):
-        shifted = [text[i:len(text) - n + 1 + i] for i in range(n)]
-        whole = np.logical_and.reduce([word != 0 for word in shifted])
-        words = [word[whole] for word in shifted] + [none[:whole.sum()]] * (4 - n)
-        left, right, counts = _sorted_counts(*codec.encode(words))
-        quotients, rest = codec.split(left)
-        starts = np.flatnonzero(np.r_[True, quotients[1:] != quotients[:-1]]) if len(left) else []
-        rest, right = (_to_bytes(part, width) for part, width in zip((rest, right), codec.widths))
-        counts = counts.astype("<u4")
-        for a, b in zip(starts, [*starts[1:], len(left)]):
-            yield {"quotient": quotients[a], "rest": rest[a:b].tobytes(), "other": right[a:b].tobytes(),
-                   "counts": counts[a:b].tobytes()}
+def phrase_filters(text: np.ndarray, codec: PhraseCodec, pairs: np.ndarray | None) -> Iterator[dict]:
+    """The filter of one chunk, cut by quotients. ``text`` holds word numbers,
+    with 0 for rare words and ends of pieces; ``pairs`` has the bits of pairs
+    that may be frequent, or is None when all may."""
+    size = len(text) - codec.n + 1
+    shifted = [text[i:max(i, size + i)] for i in range(codec.n)]
+    whole = np.logical_and.reduce([word != 0 for word in shifted])
+    if pairs is not None:
+        slots = pair_slots(text[:-1], text[1:])
+        known = pairs[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 != 0
+        whole = np.logical_and.reduce([whole, *[known[i:max(i, size + i)] for i in range(codec.n - 1)]])
+    left, right, counts = _sorted_counts(*codec.encode([word[whole] for word in shifted]))
+    quotients, rest = codec.split(left)
+    starts = np.flatnonzero(np.r_[True, quotients[1:] != quotients[:-1]]) if len(left) else []
+    rest, right = (_to_bytes(part, width) for part, width in zip((rest, right), codec.widths))
+    counts = counts.astype("<u4")
+    for a, b in zip(starts, [*starts[1:], len(left)]):
+        yield {"n": codec.n, "quotient": quotients[a], "rest": rest[a:b].tobytes(), "other": right[a:b].tobytes(),
+               "counts": counts[a:b].tobytes()}
+
+
+def pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bit that stands for a pair of word numbers."""
+    mixed = (first * np.uint64(MIXERS[0]) ^ second) * np.uint64(MIXERS[1])
+    return (mixed >> np.uint64(64 - PAIR_BITS.bit_length() + 1)).astype(np.int64)
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """One bit for every frequent pair, in a filter of fixed size. Others may
+    share its bit, so what passes the filter is still counted."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0).flatten().to_numpy().astype(np.uint64).reshape(-1, 2)
+            slots = pair_slots(words[:, 0], words[:, 1])
+            yield pa.record_batch({"at": slots >> 5, "bits": 1 << (slots & 31)})
+
+    found = pairs.select("phrase").mapInArrow(run, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(PAIR_BITS // 32, "<u4")
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out.view(np.uint8)
 
 
 def merge_filters(parts: pa.Table, codec: PhraseCodec, min_count: int) -> pa.Table:
-    """Word numbers and counts of the frequent phrases of one quotient."""
+    """Word numbers and counts of the frequent phrases of one length and quotient."""
     def joined(name: str) -> bytes:
         return b"".join(parts[name].to_pylist())
 
@@ -169,13 +213,13 @@ def merge_filters(parts: pa.Table, codec: PhraseCodec, min_count: int) -> pa.Tab
                                          np.frombuffer(joined("counts"), "<u4").astype(np.int64))
     often = counts >= min_count
     words = np.column_stack(codec.decode(left[often], right[often])).astype(np.int64)
-    return pa.table({"phrase": pa.array([[w for w in row if w] for row in words.tolist()], pa.list_(pa.int64())),
+    return pa.table({"phrase": pa.array(words.tolist(), pa.list_(pa.int64())),
                      "a": counts[often]})
 
 
 # ----------------------------------------------------------------- all phrases
 
-def count_phrases(docs: DataFrame, min_count: int, chunk_bytes: int = 2**23) -> tuple[DataFrame, DataFrame, DataFrame]:
+def count_phrases(docs: DataFrame, min_count: int, chunk_bytes: int = 2**24) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Number of words of every language; frequent words (``id``, ``lang``,
     ``word``, ``f``); and frequent phrases (``phrase``, an array of two to four
     word ids, and ``a``)."""
@@ -190,26 +234,33 @@ def count_phrases(docs: DataFrame, min_count: int, chunk_bytes: int = 2**23) ->
     frequent = uses.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
     words = materialize(global_row_number(frequent, ["lang", "word"], "id"))
 
+    ids = materialize(uses.join(words.select("lang", "word", "id"), ["lang", "word"]).select("chunk", "at", "id"))
+
     n_words, n_all = words.count(), totals.agg(F.sum("n")).first()[0] or 0
     # About a million words of text for each quotient, so that one fits a task.
-    codec = PhraseCodec(max(1, n_words.bit_length()), max(3, (n_all >> 20).bit_length()))
-
-    def count(texts: pa.Table, ids: pa.Table) -> pa.Table:
-        rows = []
-        for text in texts["text"]:
-            text = np.frombuffer(text.as_buffer(), "<u4")
-            known = np.zeros(int(text.max(initial=0)) + 1, np.uint64)
-            known[ids["at"].to_numpy() + 1] = ids["id"].to_numpy()
-            rows += phrase_filters(known[text], codec)
-        return pa.Table.from_pylist(rows, pa.schema({"quotient": pa.int64(), "rest": pa.binary(), "other": pa.binary(),
-                                                     "counts": pa.binary()}))
-
-    ids = uses.join(words, ["lang", "word"]).select("chunk", "at", "id")
-    filters = spark.read.parquet(path).select("chunk", "text").groupBy("chunk").cogroup(ids.groupBy("chunk")).applyInArrow(
-        count, "quotient long, rest binary, other binary, counts binary")
-    phrases = filters.groupBy("quotient").applyInArrow(
-        lambda parts: merge_filters(parts, codec, min_count), "phrase array<long>, a long")
-    return totals, words, materialize(phrases)
+    codecs = {n: PhraseCodec(n, max(1, n_words.bit_length()), max(3, (n_all >> 20).bit_length())) for n in (2, 3, 4)}
+
+    def counted(lengths: tuple[int, ...], pairs=None) -> DataFrame:
+        def count(texts: pa.Table, ids: pa.Table) -> pa.Table:
+            rows = []
+            for text in texts["text"].to_pylist():
+                text = unsqueeze(text)
+                known = np.zeros(int(text.max(initial=0)) + 1, np.uint64)
+                known[ids["at"].to_numpy() + 1] = ids["id"].to_numpy()
+                text = known[text]
+                for n in lengths:
+                    rows += phrase_filters(text, codecs[n], pairs and pairs.value)
+            return pa.Table.from_pylist(rows, pa.schema({
+                "n": pa.int32(), "quotient": pa.int64(), "rest": pa.binary(), "other": pa.binary(), "counts": pa.binary()}))
+
+        filters = spark.read.parquet(path).select("chunk", "text").groupBy("chunk").cogroup(ids.groupBy("chunk")).applyInArrow(
+            count, "n int, quotient long, rest binary, other binary, counts binary")
+        return materialize(filters.groupBy("n", "quotient").applyInArrow(
+            lambda parts: merge_filters(parts, codecs[parts["n"][0].as_py()], min_count), "phrase array<long>, a long"))
+
+    pairs = counted((2,))
+    longer = counted((3, 4), spark.sparkContext.broadcast(pair_filter(pairs)))
+    return totals, words, pairs.unionByName(longer)
 
 
 def best_cut(phrase: Column, a: Column, counts: Column) -> Column:

@@ -46,14 +46,22 @@ def test_phrases_equal_a_brute_force_count(spark, odd_documents, no_documents):
 def test_chunks_of_any_size_give_the_same_counts(odd_documents):
     def counted(chunk_bytes):
         return sorted((tuple(r.phrase), r.a) for r in C.count_phrases(odd_documents, 10, chunk_bytes)[2].collect())
-    assert counted(3000) == counted(2**23)
+    assert counted(3000) == counted(2**24)
 
 
+def test_word_numbers_are_kept_whole():
+    numbers, words, counts = C.number_words([b"b a\tA. a", b"", b"c"])
+    assert [words[i - 1] if i else "|" for i in numbers] == ["b", "a", "a", "|", "a", "|", "|", "c"]
+    assert dict(zip(words, counts)) == {"a": 3, "b": 1, "c": 1} and words[0] == "a"
+    assert C.unsqueeze(C.squeeze(numbers)).tolist() == numbers.tolist()
+
+
+@pytest.mark.parametrize("n", [2, 3, 4])
 @pytest.mark.parametrize("bits, quotient_bits", [(1, 3), (7, 0), (16, 5), (20, 12), (32, 20), (32, 0)])
-def test_packed_phrases_come_back_whole(bits, quotient_bits):
+def test_packed_phrases_come_back_whole(n, bits, quotient_bits):
     draw = random.Random(bits)
-    words = [np.array([draw.getrandbits(bits) for _ in range(500)], np.uint64) for _ in range(4)]
-    codec = C.PhraseCodec(bits, quotient_bits)
+    words = [np.array([draw.getrandbits(bits) for _ in range(500)], np.uint64) for _ in range(n)]
+    codec = C.PhraseCodec(n, bits, quotient_bits)
     left, right = codec.encode(words)
     assert len(set(zip(left.tolist(), right.tolist()))) == len(set(zip(*[w.tolist() for w in words])))
     quotients, rest = codec.split(left)

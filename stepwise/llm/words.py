@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 #: Entries that a memory takes up before its older half is forgotten, and the
 #: longest word it takes up; an entry takes about 200 bytes, and never over 400.
-MAX_ENTRIES, MAX_LETTERS = 1_000_000, 40
+MAX_ENTRIES, MAX_LETTERS = 600_000, 40
 
 #: Latin letters, and punctuation that can't combine with what stands around it.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")

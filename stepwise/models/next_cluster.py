@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stepwise.functions.arrays import top_k
 from stepwise.functions.text import SEP, serialize_history
 from stepwise.models.bundle import load_bundle, save_bundle
+from stepwise.models.epochs import WeightTable
 from stepwise.operators import metrics as M
 from stepwise.session import spread
 
@@ -80,11 +81,14 @@ def progress(model: PipelineModel, cfg: ClusterConfig) -> dict:
     return {"n_terms": len(terms.vocabulary), "iterations": n, "converged": n < cfg.max_iter}
 
 
-def score(model: PipelineModel, samples: DataFrame, cfg: ClusterConfig, keep: list[str]) -> DataFrame:
-    """Probabilities (array indexed by cluster id), predicted class and confidence."""
+def _with_probs(model: PipelineModel | WeightTable, samples: DataFrame, cfg: ClusterConfig) -> DataFrame:
     scored = model.transform(_with_terms(samples, cfg))
-    probs = vector_to_array("prob")
-    return scored.select(*keep, probs.alias("probs")).select(
+    return scored if isinstance(model, WeightTable) else scored.withColumn("probs", vector_to_array("prob"))
+
+
+def score(model: PipelineModel | WeightTable, samples: DataFrame, cfg: ClusterConfig, keep: list[str]) -> DataFrame:
+    """Probabilities (array indexed by cluster id), predicted class and confidence."""
+    return _with_probs(model, samples, cfg).select(*keep, "probs").select(
         *keep, (F.array_position("probs", F.array_max("probs")) - 1).cast("int").alias("predicted"),
         F.array_max("probs").alias("confidence"), "probs")
 
@@ -105,27 +109,30 @@ def evaluate(scored: DataFrame, weights: DataFrame, split: str) -> DataFrame:
 BUNDLE_TABLES = ["token_vocabulary", "class_names", "class_sizes"]
 
 
-def save(path: str, model: PipelineModel, cfg: ClusterConfig, k: int, vocab: DataFrame,
+def save(path: str, model: PipelineModel | WeightTable, cfg: ClusterConfig, k: int, vocab: DataFrame,
          names: DataFrame, sizes: DataFrame) -> str:
-    return save_bundle(path, model, {"token_vocabulary": vocab, "class_names": names,
-                                     "class_sizes": sizes}, {**asdict(cfg), "num_classes": k})
+    tables = {"token_vocabulary": vocab, "class_names": names, "class_sizes": sizes}
+    if isinstance(model, WeightTable):
+        tables["weights"] = model.weights
+    return save_bundle(path, None if isinstance(model, WeightTable) else model, tables, {**asdict(cfg), "num_classes": k})
 
 
 def load(spark: SparkSession, path: str):
     model, tables, config = load_bundle(spark, path, BUNDLE_TABLES)
     k = config.pop("num_classes")
+    if model is None:
+        model = WeightTable(spark.read.parquet(f"{path}/weights"), k)
     return model, ClusterConfig(**config), k, tables
 
 
-def predict_requests(model: PipelineModel, cfg: ClusterConfig, k: int, requests: DataFrame,
+def predict_requests(model: PipelineModel | WeightTable, cfg: ClusterConfig, k: int, requests: DataFrame,
                      names: DataFrame, default_k: int = 5) -> DataFrame:
     """Top clusters per request: rank, cluster id, curated name, confidence.
 
     The ranking happens inside each row; only the K-row name table is joined."""
     samples = requests.select("request_id", "top_k",
                               serialize_history("history").alias("tokens"))
-    scored = model.transform(_with_terms(spread(samples, "request_id"), cfg)).select(
-        "request_id", "top_k", vector_to_array("prob").alias("probs"))
+    scored = _with_probs(model, spread(samples, "request_id"), cfg).select("request_id", "top_k", "probs")
     want = F.least(F.coalesce(F.col("top_k"), F.lit(default_k)), F.lit(k))
     ranked = scored.select("request_id", F.explode(top_k("probs", want)).alias("t")).select(
         "request_id", F.col("t.rank").alias("rank"), F.col("t.class_id").alias("cluster_id"),

@@ -116,6 +116,30 @@ def classification_report(preds: DataFrame, k: int = NUM_CLASSES,
     return report_from_cells(confusion_cells(preds, group), k, group)
 
 
+def confusion_report(scored: DataFrame, domain: DataFrame, k: int) -> DataFrame:
+    """One row for every class of ``domain`` (cluster_id 0..k-1, name) from rows
+    with ``target`` and ``predicted``: support, number of predictions, precision,
+    recall, F1 (each 0 where its denominator is 0) and ``confusion``, how many
+    samples of the class were predicted as each of the k classes."""
+    cells = scored.groupBy("target", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    own = cells.groupBy(F.col("target").alias("cluster_id")).agg(
+        F.sum("n").alias("support"), F.map_from_entries(F.collect_list(F.struct("predicted", "n"))).alias("cells"))
+    predicted = cells.groupBy(F.col("predicted").alias("cluster_id")).agg(F.sum("n").alias("n_predicted"))
+    table = domain.join(own, "cluster_id", "left").join(predicted, "cluster_id", "left").select(
+        "cluster_id", "name", F.coalesce("support", F.lit(0)).alias("support"),
+        F.coalesce("n_predicted", F.lit(0)).alias("n_predicted"),
+        F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda p: F.coalesce(F.col("cells")[p], F.lit(0))).alias("confusion"))
+    right = F.col("confusion")[F.col("cluster_id")]
+
+    def share(part, whole):
+        return F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
+
+    rated = table.withColumn("precision", share(right, F.col("n_predicted"))).withColumn("recall", share(right, F.col("support")))
+    p, r = F.col("precision"), F.col("recall")
+    return rated.select("cluster_id", "name", "support", "n_predicted", "precision", "recall",
+                        share(2 * p * r, p + r).alias("f1"), "confusion")
+
+
 def report_from_cells(cells: DataFrame, k: int = NUM_CLASSES, group: list[str] = GROUP) -> DataFrame:
     """The per-class report computed from (group, actual, predicted, n) cells."""
     tp = cells.where(F.col("actual") == F.col("predicted")).groupBy(

@@ -6,13 +6,18 @@ load a bundle, so a model trained once serves every later scoring run.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.models import encoders as EN
+from stepwise.models import epochs as EP
 from stepwise.models import next_cluster as NC
 from stepwise.models import next_item as NI
 from stepwise.operators import features as FE
+from stepwise.operators import metrics as M
 from stepwise.operators import samples as S
 from stepwise.operators import taxonomy as TA
 from stepwise.operators import vocab as V
@@ -22,7 +27,7 @@ from stepwise.sources.tables import Tables
 #: Bundles trained in this process, by data folder, job and configuration.
 _BUNDLES: dict[tuple[str, str, str], str] = {}
 
-DEFAULT_GRID = [NC.ClusterConfig(reg_param=r, recency_cap=c) for r in (0.001, 0.01, 0.1, 1.0) for c in (1, 2, 3, 5)]
+DEFAULT_GRID = [EP.EpochConfig(*values) for values in product((6.0, 18.0), (32, 64), (0.0, 0.3), (0.0, 0.001))]
 
 
 class ClusterData:
@@ -77,44 +82,67 @@ def fit_next_cluster(spark: SparkSession, data_dir: str,
     return NC.score(model, data.held_out, cfg, ["sample_id", "split"])
 
 
-def grid_search(spark: SparkSession, data_dir: str, grid: list | None = None,
-                save_best: bool = False) -> DataFrame:
-    """Fit every config on train, compare on the fixed validation split by
-    weighted loss (ties to the earlier config), test only the chosen one."""
-    grid = grid or DEFAULT_GRID
-    data = ClusterData(spark, data_dir)
-    rows, best = [], None
-    for i, cfg in enumerate(grid):
-        model = NC.fit(data.train, data.weights, data.k, cfg)
-        scored = NC.score(model, data.held_out, cfg, ["sample_id", "split", "target"])
-        val = NC.evaluate(scored, data.weights, "validation").first()
-        loss = val["weighted_loss"] if val else None
-        rows.append([i, cfg.reg_param, cfg.recency_cap, loss, val["accuracy"] if val else None,
-                     None, None, False, *NC.progress(model, cfg).values()])
-        if loss is not None and (best is None or loss < best[1]):
-            best = (i, loss, model, scored)
-    bundle = None
-    if best is not None:
-        test = NC.evaluate(best[3], data.weights, "test").first()
-        row = rows[best[0]]
-        row[5] = test["weighted_loss"] if test else None
-        row[6] = test["accuracy"] if test else None
-        row[7] = True
-        if save_best:
-            bundle = work_path(spark, "bundles", "next_cluster", unique=True)
-            NC.save(bundle, best[2], grid[best[0]], data.k, V.token_vocabulary(data.train),
-                    data.names, data.counts)
-    out = spark.createDataFrame(
-        [tuple(r) for r in rows],
-        "config_id int, reg_param double, recency_cap int, val_loss double, val_accuracy double, test_loss double, "
-        "test_accuracy double, chosen boolean, n_terms int, iterations int, converged boolean")
-    return out.withColumn("bundle", F.when(F.col("chosen"), F.lit(bundle)))
+class ClusterTuning:
+    """All configurations of the next-cluster model, trained side by side on
+    the train samples, each until its validation loss has stopped falling. The
+    one with the lowest loss at its best epoch is saved as a bundle."""
+
+    def __init__(self, spark: SparkSession, data: ClusterData, grid: list[EP.EpochConfig] | None = None):
+        self.data, self.grid = data, grid or DEFAULT_GRID
+        self.config, self.bundle, self.model = NC.ClusterConfig(), None, None
+        importance = data.weights.select(F.col("cluster_id").alias("target"), F.col("weight").alias("importance"))
+        samples = data.samples.where(F.col("split") != "test").join(F.broadcast(importance), "target").withColumn(
+            "terms", NC.step_terms("tokens", self.config.recency_cap))
+        folder = work_path(spark, "tuning", unique=True)
+        self.log = EP.train(samples, data.k, self.grid, folder)
+        self.best = EP.best_epoch(self.log)
+        if self.best:
+            chosen = EP.epoch_weights(spark, folder, self.best["epoch"], data.k).where(
+                F.col("config_id") == self.best["config_id"])
+            path = work_path(spark, "bundles", "next_cluster", unique=True)
+            self.bundle = NC.save(path, EP.WeightTable(chosen, data.k), self.config, data.k,
+                                  V.token_vocabulary(data.train), data.names, data.counts)
+            self.model = NC.load(spark, path)[0]
+
+    def test(self) -> DataFrame:
+        """Scored test samples of the chosen configuration, the only one that sees them."""
+        return NC.score(self.model, self.data.samples.where(F.col("split") == "test"), self.config,
+                        ["sample_id", "split", "target"])
+
+
+def grid_search(spark: SparkSession, data_dir: str, grid: list[EP.EpochConfig] | None = None) -> DataFrame:
+    """One row per configuration: its settings, the epochs it ran, the best one
+    by weighted validation loss, and for the chosen configuration the test
+    figures and the path of the saved bundle."""
+    tuning = ClusterTuning(spark, ClusterData(spark, data_dir), grid)
+    test = tuning.best and NC.evaluate(materialize(tuning.test()), tuning.data.weights, "test").first()
+    rows = []
+    for i, config in enumerate(tuning.grid):
+        epochs = [e for e in tuning.log if e["config_id"] == i]
+        best = EP.best_epoch(epochs) or {}
+        chosen = bool(tuning.best) and tuning.best["config_id"] == i
+        rows.append((i, *asdict(config).values(), len(epochs), best.get("epoch"), best.get("val_loss"),
+                     best.get("val_accuracy"), chosen, test["weighted_loss"] if chosen and test else None,
+                     test["accuracy"] if chosen and test else None, tuning.bundle if chosen else None))
+    return spark.createDataFrame(
+        rows, "config_id int, learning_rate double, batch_size int, dropout double, decay double, epochs int, "
+              "best_epoch int, val_loss double, val_accuracy double, chosen boolean, test_loss double, "
+              "test_accuracy double, bundle string")
 
 
 def train_next_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole next-cluster job: samples, weights, vocabulary, tuning on
     validation, one test of the winner, and a saved self-contained bundle."""
-    return grid_search(spark, data_dir, save_best=True)
+    return grid_search(spark, data_dir)
+
+
+def next_cluster_test_report(spark: SparkSession, data_dir: str,
+                             grid: list[EP.EpochConfig] | None = None) -> DataFrame:
+    """Tune the next-cluster model, test the winner once and report precision,
+    recall, F1 and all confusions for every class, also without test samples."""
+    data = ClusterData(spark, data_dir)
+    tuning = ClusterTuning(spark, data, grid)
+    return M.confusion_report(materialize(tuning.test()), data.domain, data.k)
 
 
 def predict_next_cluster(spark: SparkSession, data_dir: str, bundle: str | None = None,

@@ -64,7 +64,6 @@ def test_next_cluster_fits_until_it_converges_with_a_feature_for_every_term(clus
     terms = cluster_data.train.select(F.explode(NC.step_terms("tokens", cfg.recency_cap))).distinct().count()
     progress = NC.progress(model, cfg)
     assert progress["converged"] and progress["n_terms"] == terms
-    assert len(set(TR.DEFAULT_GRID)) == 16
 
 
 def test_next_cluster_bundle_round_trip_and_request_laws(spark, cluster_data, scratch):

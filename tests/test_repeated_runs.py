@@ -22,7 +22,7 @@ def test_accuracy_has_a_row_for_groups_without_scores(spark):
 
 
 def test_tuning_leaves_predictions_alone(spark, sf_dir, scratch, monkeypatch):
-    monkeypatch.setattr(training, "DEFAULT_GRID", [training.NC.ClusterConfig(reg_param=5.0)])
+    monkeypatch.setattr(training, "DEFAULT_GRID", [training.EP.EpochConfig()])
     first = training.predict_next_cluster(spark, sf_dir, out_path=f"{scratch}/first")
     training.train_next_cluster_model(spark, sf_dir)
     second = training.predict_next_cluster(spark, sf_dir)

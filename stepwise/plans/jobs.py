@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from stepwise.functions import text
 from stepwise.operators import features as FE
 from stepwise.operators import metrics as M
+from stepwise.operators import paths as PA
 from stepwise.operators import profile as P
 from stepwise.operators import samples as S
 from stepwise.operators import selection as SEL
 from stepwise.operators import sequences as Q
+from stepwise.operators import silhouette as SI
 from stepwise.operators import taxonomy as TA
+from stepwise.operators import title_links as TL
 from stepwise.operators import vocab as V
 from stepwise.session import materialize, work_path
 from stepwise.sources import csv_stage as CSV
@@ -478,3 +481,23 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "request_scores")
     return SC.score_request_stream(spark, table_path(data_dir, "prediction_requests"),
                                    cluster_bundle(spark, data_dir), sink, ckpt)
+
+
+# ---------------------------------------------------- careers and occupations
+
+def frequent_career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of clusters that many people follow, detours allowed."""
+    t = _t(spark, data_dir)
+    return PA.frequent_career_paths(t.career_steps, t.label_groups)
+
+
+def link_titles_to_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title as typed with the occupation that it names."""
+    t = _t(spark, data_dir)
+    return TL.link_titles(TL.typed_titles(t.career_steps, t.prediction_requests), t.occupations)
+
+
+def taxonomy_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every label sits in its curated cluster."""
+    t = _t(spark, data_dir)
+    return SI.silhouettes(t.label_vectors, t.label_groups)

@@ -1,119 +1,75 @@
 """Global order over a distributed table without a single-partition window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task. These helpers cut the order into buckets instead, number the rows inside
-each bucket and add the row counts of all earlier buckets, so the work stays
-spread over the cluster and only one small table (one row per bucket) crosses
-to every task.
+task. These helpers deal the rows into ranges of the order instead, sort every
+range in a task of its own, and save the rows with their range and their place
+in it. What remains is to add the totals of all earlier ranges, a table of one
+row for each range and group.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepwise.session import work_path
+
+#: Bits of the place in a range; the number of the range stands above them.
+PLACE_BITS = 33
+
+
+def _sorted_ranges(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
 
-def _parallelism(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _cut_points(df: DataFrame, keys: list[str], n: int, seed: int = 17) -> list[tuple]:
-    """Up to n-1 ascending key tuples cutting the rows into n ranges of
-    similar size, taken from a sample of about 20 rows per range."""
-    total = df.count()
-    if total == 0 or n <= 1:
-        return []
-    fraction = min(1.0, 20.0 * n / total)
-    sample = df.sample(fraction=fraction, seed=seed).select(*keys).orderBy(*keys).collect()
-    if not sample:
-        return []
-    cuts = []
-    for i in range(1, n):
-        row = tuple(sample[i * len(sample) // n])
-        if not cuts or row != cuts[-1]:
-            cuts.append(row)
-    return cuts
-
-
-def order_buckets(df: DataFrame, keys: list[str], n: int) -> Column:
-    """A column numbering n order-preserving ranges of ``keys``: every row of
-    bucket b sorts before every row of bucket b+1. The cut points are literal
-    values, so the bucket of a row never depends on how a plan is executed."""
-    cuts = _cut_points(df, keys, n)
-    key = F.struct(*[F.col(k) for k in keys])
-    if not cuts:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = F.array(*[F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, cut)])
-                       for cut in cuts])
-    return F.size(F.filter(bounds, lambda b: b <= key))
+def _saved(ordered: DataFrame) -> DataFrame:
+    """The rows as saved, with ``_range`` and ``_place`` from their partitions."""
+    path = work_path(ordered.sparkSession, "order", unique=True)
+    ordered.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    return ordered.sparkSession.read.parquet(path).withColumns({
+        "_range": F.shiftright("_id", PLACE_BITS),
+        "_place": F.col("_id").bitwiseAND(F.lit(2**PLACE_BITS - 1))}).drop("_id")
 
 
 def global_row_number(df: DataFrame, order_cols: list[str], name: str = "rn",
-                      group_cols: list[str] | None = None,
-                      partitions: int | None = None) -> DataFrame:
+                      group_cols: list[str] | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the order of ``order_cols``
     (restarting at 1 for each value of the low-cardinality ``group_cols``).
 
-    The order columns must be unique together (within a group). Rows are cut
-    into order-preserving buckets by sampled cut points; each bucket is
-    numbered by its own window and shifted by the row counts of all earlier
-    buckets, a table of one row per bucket.
-    """
-    n = 4 * _parallelism(df, partitions)
-    group_cols = list(group_cols or [])
-    keys = group_cols + list(order_cols)
-    # Counting and sampling the cut points read the input twice more; keep it
-    # cached (memory, spilling to disk) so the upstream plan runs once.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    bucketed = df.withColumn("_b", order_buckets(df, keys, n))
-    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_b",
-        (F.sum("_cnt").over(Window.orderBy("_b")
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_cnt")).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_b").orderBy(*keys))
-    numbered = (bucketed.withColumn("_local", local)
-                        .join(F.broadcast(offsets), "_b")
-                        .withColumn(name, F.col("_offset") + F.col("_local"))
-                        .drop("_b", "_offset", "_local"))
-    if not group_cols:
-        return numbered
-    starts = numbered.groupBy(*group_cols).agg((F.min(name) - 1).alias("_start"))
-    return (numbered.join(F.broadcast(starts), group_cols)
-                    .withColumn(name, F.col(name) - F.col("_start")).drop("_start"))
-
-
-def running_count(df: DataFrame, group_cols: list[str], order_col: str, flag: Column,
-                  name: str, target_buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = number of rows with ``flag`` true up to and including this
-    row, per ``group_cols`` in the order of the numeric ``order_col``.
-
-    Rows are cut into order-preserving buckets of equal ``order_col`` width;
-    each bucket runs its own window, and the flag totals of earlier buckets are
-    added from a small per-bucket table.
-    """
-    n = target_buckets or 4 * _parallelism(df, None)
-    flagged = df.withColumn("_flag", flag.cast("long"))
-    bounds = flagged.groupBy(*group_cols).agg(F.min(order_col).alias("_lo"),
-                                              F.max(order_col).alias("_hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(n)))
-    bucketed = (flagged.join(F.broadcast(bounds), group_cols, "left")
-                .withColumn("_bucket", F.floor((F.col(order_col) - F.col("_lo")) / width))
-                .drop("_lo", "_hi"))
-    per_bucket = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("_flag").alias("_bsum"))
-    offsets = per_bucket.select(
-        *group_cols, "_bucket",
-        (F.sum("_bsum").over(Window.partitionBy(*group_cols).orderBy("_bucket")
-                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_bsum")).alias("_boff"))
-    within = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (bucketed.withColumn("_run", F.sum("_flag").over(within))
-                    .join(F.broadcast(offsets), [*group_cols, "_bucket"])
-                    .withColumn(name, F.col("_boff") + F.col("_run"))
-                    .drop("_flag", "_bucket", "_run", "_boff"))
+    The order columns must be unique together (within a group)."""
+    groups = list(group_cols or [])
+    saved = _saved(_sorted_ranges(df, [*groups, *order_cols]))
+    ranges = saved.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.select(*[F.col(g).alias(f"_group_{g}") for g in groups], F.col("_range").alias("_r"),
+                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    same = F.col("_range") == F.col("_r")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"_group_{g}"))
+    return saved.join(F.broadcast(shifts), same).withColumn(name, F.col("_place") + F.col("_shift")).select(*df.columns, name)
+
+
+def segment_numbers(df: DataFrame, order_cols: list[str], starts: Column, name: str) -> DataFrame:
+    """Add ``name``, a number that rises by one at every row where ``starts`` is
+    true, in the order of ``order_cols``. Equal numbers thus mark the rows from
+    one start to the next."""
+    flagged = df.withColumn("_starts", starts.cast("long"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            if batch.num_rows:
+                numbers = pc.cumulative_sum(batch["_starts"], start=total)
+                total = numbers[-1].as_py()
+                yield pa.record_batch([*batch.columns[:-1], numbers], batch.schema.names)
+
+    saved = _saved(_sorted_ranges(flagged, order_cols).mapInArrow(count, flagged.schema))
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = saved.groupBy(F.col("_range").alias("_r")).agg(F.max("_starts").alias("_n")).select(
+        "_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    return saved.join(F.broadcast(shifts), F.col("_range") == F.col("_r")).withColumn(
+        name, F.col("_starts") + F.col("_shift")).select(*df.columns, name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stepwise.functions.text import (CLS, SEP, combine_text, combine_text_sql, normalize_text,
                                      normalize_text_sql, tokenize, tokenize_sql)
-from stepwise.operators.ranking import global_row_number, running_count
+from stepwise.operators.ranking import global_row_number, segment_numbers
 from stepwise.operators.sequences import build_sequences
 from stepwise.operators.vocab import ITEM_VOCABULARY_SQL, real_items, unknown_id
 
@@ -47,8 +47,8 @@ def make_text_samples(steps: DataFrame, label_groups: DataFrame, null_text: str
     """
     rows = steps.select("row_id", "split", "experience_order", "preferred_label",
                         combine_text("job_title_occ", "job_description_cp", null_text).alias("text"))
-    marked = running_count(rows, ["split"], "row_id",
-                           F.coalesce(F.col("experience_order") == 0, F.lit(False)), "_seg")
+    marked = segment_numbers(rows, ["split", "row_id"],
+                             F.coalesce(F.col("experience_order") == 0, F.lit(False)), "_seg")
     grouped = (marked.groupBy("split", "_seg")
                      .agg(F.min("row_id").alias("sample_id"),
                           F.array_sort(F.collect_list(F.struct(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepwise.operators.ranking import running_count
+from stepwise.operators.ranking import segment_numbers
 
 
 def build_sequences(steps: DataFrame, entity: str = "person_id",
@@ -76,8 +76,7 @@ def segment_on_reset(steps: DataFrame, step: str = "experience_order",
     """
     keep = list(keep or [])
     rows = steps.select(order, split, step, *keep)
-    marked = running_count(rows, [split], order,
-                           F.coalesce(F.col(step) == 0, F.lit(False)), "_seg")
+    marked = segment_numbers(rows, [split, order], F.coalesce(F.col(step) == 0, F.lit(False)), "_seg")
     seg = Window.partitionBy(split, "_seg")
     return marked.select(
         F.col(order).alias("row_id"), split,

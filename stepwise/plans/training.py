@@ -6,6 +6,7 @@ load a bundle, so a model trained once serves every later scoring run.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import asdict
 from itertools import product
 
@@ -235,6 +236,36 @@ def train_next_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_item(spark, data_dir, NI.ItemConfig())[2]
 
 
+def next_title_training_log(spark: SparkSession, data_dir: str, cfg: NI.ItemConfig | None = None,
+                            out_path: str | None = None) -> DataFrame:
+    """Train the next-title model and report every epoch: losses of the known
+    titles, accuracies, and precision, recall and F1 weighted by the titles'
+    numbers of validation samples. An epoch whose validation accuracy beats all
+    earlier ones is marked, and its model saved as a bundle in ``epoch_<n>``
+    below ``out_path``."""
+    cfg = cfg or NI.ItemConfig()
+    data = ItemData(spark, data_dir, cfg)
+    _, judged = _train_item(spark, data, cfg)
+    trained = NI.judge_epochs(data.train, data.counts, judged.select("epoch", "last_strength", "group_strength")).select(
+        "epoch", F.col("val_accuracy").alias("train_accuracy"))
+    sizes = {r["split"]: r["count"] for r in data.samples.groupBy("split").count().collect()}
+    log = judged.join(trained, "epoch", "left").orderBy("epoch").collect()          # one row for each epoch
+    path = out_path or work_path(spark, "bundles", "next_item_epochs", unique=True)
+    rows, best = [], 0.0
+    for e in log:
+        saved = (e["val_accuracy"] or 0.0) > best
+        if saved:
+            best = e["val_accuracy"]
+            strengths = e["epoch"], e["last_strength"], e["group_strength"]
+            NI.save(f"{path}/epoch_{e['epoch']}", data.groups, cfg, {"strengths": strengths, "dim": data.dim},
+                    data.vocab, data.table, data.counts)
+        rows.append((e["epoch"], sizes.get("train", 0), sizes.get("validation", 0), e["train_loss"], e["train_accuracy"],
+                     e["val_loss"], e["val_accuracy"], e["val_precision"], e["val_recall"], e["val_f1"], saved))
+    return spark.createDataFrame(
+        rows, "epoch int, n_train long, n_validation long, train_loss double, train_accuracy double, val_loss double, "
+              "val_accuracy double, val_precision double, val_recall double, val_f1 double, saved boolean")
+
+
 def predict_next_item(spark: SparkSession, data_dir: str, bundle: str | None = None,
                       out_path: str | None = None) -> DataFrame:
     """Load the saved next-item bundle, score every request, write and return the top k."""
@@ -261,7 +292,7 @@ def embed_text(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
 
 
 def build_taxonomy(spark: SparkSession, data_dir: str, k_values: range = range(10, 34),
-                   encoder=None, out_path: str | None = None, seeds: tuple = (42,)) -> DataFrame:
+                   encoder=None, out_path: str | None = None, seeds: Iterable[int] = TA.STARTS) -> DataFrame:
     """Representative texts -> vectors -> K by the elbow rule -> label clusters,
     each K by the best of ``seeds`` K-means starts."""
     vectors = materialize(embed_text(spark, data_dir, encoder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ KEY = ["person_id", "experience_order"]
 OUT = ["row_id", "person_id", "experience_order", "preferred_label", "job_title_occ",
        "job_title_cp", "job_description_cp", "split", "loaded_at"]
 
+#: A key's row with the largest values in this order wins.
+WINNER = ["loaded_at", "row_id", "preferred_label", "job_title_occ", "job_title_cp", "job_description_cp", "split"]
+HISTORY = ("person_id long, experience_order long, row_id long, preferred_label string, job_title_occ string, "
+           "job_title_cp string, job_description_cp string, split string, loaded_at timestamp_ntz, versions long")
+
 
 def dedupe_steps(steps: DataFrame) -> DataFrame:
     """One row per group of repeats (equal content, nulls equal): the copy with
@@ -33,81 +40,73 @@ def write_deduplicated(steps: DataFrame, path: str) -> DataFrame:
 class HistoryTable:
     """A current-history table keyed by (person_id, experience_order).
 
+    Every merge adds a run, which holds the delivery's winning row of each key
+    and the ids of all its rows; earlier files stay as they are. Readers merge
+    the runs: the latest loaded_at wins, ties to the larger row_id, and versions
+    counts distinct row ids, so a row that is delivered again changes nothing.
+    When ``fan_in`` runs of a level have come together, they are merged into one
+    run of the next level; each row is thus rewritten only a few times.
+
     Layout below ``path``:
-      log/delivery=<id>/   every merged row once (a delivery's new rows)
-      current/bucket=<b>/  per key: the winning row and its number of versions
-      done/delivery=<id>/  marker written once a delivery is fully merged
-
-    ``current`` is a pure function of ``log``: the latest loaded_at wins, ties
-    to the larger row_id, and versions counts distinct row ids. A merge writes
-    the delivery's new rows into its own log folder (overwritten on a rerun, so
-    a crash mid-write is repaired by running the delivery again), then rebuilds
-    only the buckets the delivery touches. A delivery whose marker exists is
-    skipped, so rerunning a finished delivery costs one small read.
+      runs/<name>/winners, runs/<name>/ids    the runs
+      manifest/version=<n>                    the runs that count since merge n
+
+    A manifest is one file and is written last. A merge that stops before has no
+    effect and can be run again. Runs that were merged into another stay on
+    disk for readers of older manifests.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8):
+        self.spark, self.path, self.fan_in = spark, path.rstrip("/"), fan_in
+
+    def _manifest(self) -> tuple[int, list[tuple[str, int, list[str]]]]:
+        """The latest version and its runs: name, level and deliveries."""
+        if not path_exists(self.spark, f"{self.path}/manifest"):
+            return 0, []
+        found = self.spark.read.parquet(f"{self.path}/manifest")
+        version = found.agg(F.max("version")).first()[0]
+        runs = found.where(F.col("version") == version).select("run", "level", "deliveries").collect()
+        return version, [(r.run, r.level, list(r.deliveries)) for r in runs]
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*KEY), F.lit(self.buckets)).cast("int")
+    def _read(self, part: str, runs: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/runs/{run}/{part}" for run in runs])
 
-    def _log(self) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.path}/log"):
-            return None
-        return self.spark.read.parquet(f"{self.path}/log")
+    def _write_run(self, winners: DataFrame, ids: DataFrame) -> str:
+        run = uuid.uuid4().hex
+        winners.groupBy(*KEY).agg(F.max("w").alias("w")).write.parquet(f"{self.path}/runs/{run}/winners")
+        ids.select(*KEY, "row_id").distinct().write.parquet(f"{self.path}/runs/{run}/ids")
+        return run
 
     def merge(self, delivery: DataFrame) -> None:
-        rows = (delivery.where(F.col("experience_order").isNotNull()).select(*OUT)
-                        .dropDuplicates(["row_id"]).withColumn("bucket", self._bucket())).persist()
-        fingerprint = rows.agg(F.count(F.lit(1)).alias("n"),
-                               F.sum(F.xxhash64("row_id").cast("decimal(38,0)")).alias("h")).first()
-        if not fingerprint["n"]:
-            rows.unpersist()
-            return
-        delivery_id = f"{fingerprint['n']}_{fingerprint['h']}".replace("-", "m")
-        if delivery_id in self._done():
-            rows.unpersist()
+        """Merge delivered rows; rows without an experience_order are left out."""
+        rows = delivery.where(F.col("experience_order").isNotNull())
+        n, digest = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("row_id", "loaded_at").cast("decimal(38,0)"))).first()
+        delivery_id = f"{n}_{digest}"
+        version, runs = self._manifest()
+        if not n or any(delivery_id in deliveries for _, _, deliveries in runs):
             return
-        log = self._log()
-        new = rows
-        if log is not None:
-            others = log.where(F.col("delivery") != delivery_id).select("row_id")
-            new = rows.join(others, "row_id", "left_anti")
-        (new.sortWithinPartitions("bucket").write.mode("overwrite")
-            .parquet(f"{self.path}/log/delivery={delivery_id}"))
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        self._rebuild(touched)
-        self.spark.createDataFrame([(delivery_id,)], "id string").write.mode("overwrite") \
-            .parquet(f"{self.path}/done/delivery={delivery_id}")
-        rows.unpersist()
-
-    def _done(self) -> set[str]:
-        if not path_exists(self.spark, f"{self.path}/done"):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(f"{self.path}/done")
-                .select("id").distinct().collect()}
-
-    def _rebuild(self, buckets: list[int]) -> None:
-        log = self.spark.read.parquet(f"{self.path}/log").where(F.col("bucket").isin(buckets))
-        winner = F.max(F.struct("loaded_at", "row_id", "preferred_label", "job_title_occ",
-                                "job_title_cp", "job_description_cp", "split"))
-        current = log.groupBy("bucket", *KEY).agg(
-            winner.alias("w"), F.countDistinct("row_id").alias("versions"))
-        out = current.select(
-            *KEY, F.col("w.row_id").alias("row_id"), F.col("w.preferred_label").alias("preferred_label"),
-            F.col("w.job_title_occ").alias("job_title_occ"), F.col("w.job_title_cp").alias("job_title_cp"),
-            F.col("w.job_description_cp").alias("job_description_cp"), F.col("w.split").alias("split"),
-            F.col("w.loaded_at").alias("loaded_at"), "versions", "bucket")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(f"{self.path}/current"))
+        runs.append((self._write_run(rows.select(*KEY, F.struct(*WINNER).alias("w")), rows), 0, [delivery_id]))
+        level = 0
+        while len(same := [r for r in runs if r[1] == level]) >= self.fan_in:
+            names = [run for run, _, _ in same]
+            merged = self._write_run(self._read("winners", names), self._read("ids", names))
+            runs = [r for r in runs if r[1] != level]
+            level += 1
+            runs.append((merged, level, [d for _, _, deliveries in same for d in deliveries]))
+        self.spark.createDataFrame(runs, "run string, level int, deliveries array<string>").coalesce(1).write.parquet(
+            f"{self.path}/manifest/version={version + 1}")
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/current").select(
-            *KEY, "row_id", "preferred_label", "job_title_occ", "job_title_cp",
-            "job_description_cp", "split", "loaded_at", "versions")
+        """The winning row of every key, with ``versions``."""
+        runs = [run for run, _, _ in self._manifest()[1]]
+        if not runs:
+            return self.spark.createDataFrame([], HISTORY)
+        both = self._read("winners", runs).unionByName(
+            self._read("ids", runs).withColumnRenamed("row_id", "id"), allowMissingColumns=True)
+        merged = both.groupBy(*KEY).agg(F.max("w").alias("w"), F.countDistinct("id").alias("versions"))
+        names = [c for c in WINNER if c not in ("loaded_at", "row_id")]
+        return merged.select(
+            *KEY, "w.row_id", *[f"w.{name}" for name in names], "w.loaded_at", "versions")
 
 
 # Reference SQL (DuckDB dialect) over a view of career_steps.

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,16 +71,36 @@ def test_ingest_quarantines_and_reruns(spark, steps, scratch):
 def test_history_merge_is_order_and_rerun_independent(spark, steps, scratch):
     expected = rows(_upsert_by_hand(steps), HT.KEY + ["row_id", "versions"])
     parts = [steps.where(F.col("row_id") <= 4), steps.where(F.col("row_id") > 4)]
-    a = HT.HistoryTable(spark, f"{scratch}/a", buckets=4)
+    a = HT.HistoryTable(spark, f"{scratch}/a", fan_in=2)
     for p in parts:
         a.merge(p)
-    b = HT.HistoryTable(spark, f"{scratch}/b", buckets=4)
+    b = HT.HistoryTable(spark, f"{scratch}/b", fan_in=3)
     for p in [parts[1], parts[0], parts[1], steps]:
         b.merge(p)
     for t in (a, b):
         assert rows(t.current(), HT.KEY + ["row_id", "versions"]) == expected
 
 
+def test_small_deliveries_leave_earlier_files_alone(spark, steps, scratch):
+    def files():
+        return {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet")}
+
+    table = HT.HistoryTable(spark, scratch, fan_in=4)
+    assert table.current().count() == 0
+    before = {}
+    for row_id in range(1, 9):
+        table.merge(steps.where(F.col("row_id") == row_id))
+        after = files()
+        assert before.items() <= after.items()
+        before = after
+    assert len(table._manifest()[1]) < 5                       # runs have been merged
+    # A merge that stopped before its manifest was written leaves no trace.
+    table._write_run(steps.select(*HT.KEY, F.struct(*HT.WINNER).alias("w")), steps)
+    known = steps.where("row_id between 1 and 8")
+    assert rows(HT.HistoryTable(spark, scratch).current(), HT.KEY + ["row_id", "versions"]) == rows(
+        _upsert_by_hand(known), HT.KEY + ["row_id", "versions"])
+
+
 def _upsert_by_hand(steps):
     pdf = steps.where(F.col("experience_order").isNotNull()).toPandas()
     pdf = pdf.sort_values(["loaded_at", "row_id"])

@@ -20,7 +20,7 @@ def cluster_distances(placed: DataFrame, block_rows: int = BLOCK) -> DataFrame:
     n = max(1, -(-placed.count() // block_rows))
     rows = placed.select("preferred_label", "cluster_id", F.col("embedding").cast("array<double>").alias("v"),
                          F.pmod(F.xxhash64("preferred_label"), F.lit(n)).alias("block"))
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
     left = rows.select("preferred_label", "v", F.col("block").alias("a"), blocks.alias("b"))
     right = rows.select(F.col("cluster_id").alias("other"), F.col("v").alias("w"), F.col("block").alias("d"), blocks.alias("c"))
 

@@ -100,7 +100,14 @@ def test_links_of_the_tables(spark, request, folder):
         assert (r.occupation_id, r.preferred_label, r.whole) == linked_by_hand(r.title, near), r.title
 
 
-def test_silhouettes_equal_a_matrix_of_all_distances(spark):
+@pytest.fixture
+def many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_silhouettes_equal_a_matrix_of_all_distances(spark, many_partitions):
     draw = np.random.default_rng(6)
     labels = [f"label{i}" for i in range(60)]
     vectors = draw.normal(size=(60, 5)).astype(np.float32).tolist()
@@ -130,7 +137,9 @@ def test_silhouettes_equal_a_matrix_of_all_distances(spark):
         (0.0, 1), (0.0, 1), (0.0, 0), (0.0, 0)]
 
 
-def test_silhouettes_of_the_tables(spark, sf_dir, odd_dir):
+def test_silhouettes_of_the_tables(spark, sf_dir, odd_dir, many_partitions):
     rows = jobs.taxonomy_silhouette(spark, sf_dir).collect()
+    t = Tables(spark, sf_dir)
+    assert len(rows) == t.label_vectors.join(t.label_groups, "preferred_label").count() > 1000
     assert all(-1 <= r.silhouette <= 1 and (r.own_distance is None or (r.silhouette < 0) == (r.next_distance < r.own_distance)) for r in rows)
     assert jobs.taxonomy_silhouette(spark, odd_dir).where(F.abs("silhouette") > 1).count() == 0

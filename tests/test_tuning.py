@@ -24,6 +24,7 @@ def planted(spark, n=1500, k=4):
 
 def test_configurations_stop_early_and_the_best_weights_are_kept(spark, monkeypatch):
     monkeypatch.setattr(EP, "BLOCK", 200)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     samples, folder = planted(spark), work_path(spark, "test_epochs", unique=True)
     grid = [EP.EpochConfig(learning_rate=5.0), EP.EpochConfig(learning_rate=0.0), EP.EpochConfig(learning_rate=2000.0)]
     log = EP.train(samples, 4, grid, folder, epochs=8, patience=3)
@@ -40,6 +41,7 @@ def test_configurations_stop_early_and_the_best_weights_are_kept(spark, monkeypa
     scored = EP.WeightTable(weights, 4).transform(samples.where("split = 'test'")).collect()
     assert np.mean([np.argmax(r.probs) == r.target for r in scored]) > 0.95
     assert all(abs(sum(r.probs) - 1) < 1e-9 for r in scored)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_splits_other_than_train_and_validation_are_not_read(spark):

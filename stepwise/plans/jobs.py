@@ -16,10 +16,13 @@ from stepwise.operators import features as FE
 from stepwise.operators import metrics as M
 from stepwise.operators import paths as PA
 from stepwise.operators import profile as P
+from stepwise.operators import refresh as RE
+from stepwise.operators import routes as RO
 from stepwise.operators import samples as S
 from stepwise.operators import selection as SEL
 from stepwise.operators import sequences as Q
 from stepwise.operators import silhouette as SI
+from stepwise.operators import similar as SM
 from stepwise.operators import taxonomy as TA
 from stepwise.operators import title_links as TL
 from stepwise.operators import vocab as V
@@ -501,3 +504,23 @@ def taxonomy_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every label sits in its curated cluster."""
     t = _t(spark, data_dir)
     return SI.silhouettes(t.label_vectors, t.label_groups)
+
+
+def career_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most likely way from every occupation to every other."""
+    return RO.career_routes(_t(spark, data_dir).career_steps)
+
+
+def similar_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request the people with the most similar earlier careers."""
+    return SM.similar_careers(_t(spark, data_dir).prediction_requests, split_history_target(spark, data_dir))
+
+
+def refresh_taxonomy(spark: SparkSession, data_dir: str, k: int = 30, out_path: str | None = None) -> DataFrame:
+    """Clusters the labels anew, keeps curated ids and names where clusters
+    correspond, writes the label-to-cluster table to a new folder and returns it."""
+    t = _t(spark, data_dir)
+    assigned = materialize(TA.kmeans_assign(t.label_vectors, k))
+    path = out_path or work_path(spark, "refreshed_taxonomy", unique=True)
+    RE.keep_curated_ids(assigned, t.label_groups, name_clusters(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,12 +1,11 @@
 """Exact top-k search by inner product over sorted lists.
 
-Each dimension is a list of the candidates sorted by value. The lists are read
-from their best end for the query, all to the same depth; what was read and
-where reading stopped bound every candidate's score from below and above.
-Candidates whose upper bound is under the k-th lower bound can't qualify. Once
-they are few, or the lists are half read, the rest of the lists settles the
-final scores of those that are left. Candidates and queries are taken in blocks,
-so that the bounds of a block are a few matrix products.
+Each dimension is a list of the candidates sorted by value. A query reads every
+list from its best end, step by step. What it has read, and where it stands,
+bound each candidate's score from below and above. The leaders' scores are
+settled on the way; a candidate whose upper bound is below the k-th of them is
+out. A query stops when no more than k candidates are left or the next step is the
+last, and then settles the scores of those left, which are its own few.
 """
 
 from __future__ import annotations
@@ -18,57 +17,63 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATES, QUERIES = 2048, 1024        # vectors in a block
-DEPTHS = (0.25, 0.5)                    # shares of the lists after which bounds are drawn
+CANDIDATES, QUERIES = 8192, 1024                # vectors that meet in a task
+STEPS = (0.3, 0.5, 0.6, 0.7, 0.8, 0.9)          # shares of the lists after which bounds are drawn
 
 
-def list_bounds(candidates: np.ndarray, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest possible score of every query (row) with every
-    candidate, after reading ``depth`` entries, and those equal to the last, of
-    each dimension's list: from the top where the query's weight is positive,
-    from the bottom where it is negative."""
-    ordered = np.sort(candidates, axis=0)
-    lower = upper = 0
-    for weights, reached, worst, seen in (
-            (np.maximum(queries, 0), ordered[-depth], ordered[0], candidates >= ordered[-depth]),
-            (np.minimum(queries, 0), ordered[depth - 1], ordered[-1], candidates <= ordered[depth - 1])):
-        lower = lower + weights @ np.where(seen, candidates, worst).T
-        upper = upper + weights @ np.where(seen, candidates, reached).T
-    return lower, upper
+class SortedLists:
+    """A list of all candidates for each dimension, read from either end."""
+
+    def __init__(self, candidates: np.ndarray):
+        self._values, self._sorted = candidates, np.sort(candidates, axis=0)
+
+    def read(self, depth: int) -> None:
+        """Read ``depth`` entries, and those equal to the last, from both ends.
+        An unread entry is at best the last one read and at worst the list's end."""
+        x, last_high, last_low = self._values, self._sorted[-depth], self._sorted[depth - 1]
+        self._high, self._low = np.maximum(x, last_high), np.minimum(x, last_low)
+        self._least, self._most = np.where(x >= last_high, x, self._sorted[0]), np.where(x <= last_low, x, self._sorted[-1])
+
+    def bounds(self, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest possible scores of some candidates. Lists with a
+        positive weight are read from the top, the others from the bottom."""
+        up, down = np.maximum(query, 0), np.minimum(query, 0)
+        return self._least[rows] @ up + self._most[rows] @ down, self._high[rows] @ up + self._low[rows] @ down
+
+
+def exact_scores(candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers. Sums of 64-bit numbers wrap around, so
+    they are right whenever the result itself fits; if not, this raises an error."""
+    if (np.abs(candidates.astype(float) @ query.astype(float)) >= 2.0**63).any():
+        raise OverflowError("a score does not fit 64 bits")
+    return candidates @ query
 
 
 def best_of_block(candidate_ids: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, candidate ids and scores of each query's k best candidates
     other than itself; ties go to the smaller id."""
-    order = np.argsort(candidate_ids, kind="stable")
-    candidate_ids, candidates = candidate_ids[order], candidates[order]
-    largest = float(np.abs(candidates).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(1, candidates.shape[1])
-    if largest * len(candidates) >= 2**62 or largest >= 2**53:
-        raise ValueError("scores are too large to be exact")
-    kind = np.float32 if largest < 2**24 else np.float64        # sums of whole numbers are exact in either
-    candidates, queries = candidates.astype(kind), queries.astype(kind)
-    n = len(candidates)
-    own = query_ids[:, None] == candidate_ids
-    open_ = np.arange(n)                                        # candidates that may qualify for some query
-    for share in DEPTHS if n > 4 * k else ():
-        lower, upper = list_bounds(candidates, queries, max(1, int(share * n)))
-        lower[own] = upper[own] = -np.inf
-        kth = np.partition(lower, n - k, axis=1)[:, n - k, None]
-        open_ = np.flatnonzero((upper >= kth).any(0))
-        if len(open_) <= 2 * k:
+    n, width = candidates.shape
+    lists, weights = SortedLists(candidates.astype(float)), queries.astype(float)
+    # More than bounds can be off by rounding.
+    slack = np.abs(weights).max(1, initial=0) * float(np.abs(candidates.astype(float)).max(initial=0)) * width**2 * 2.0**-50
+    left = [np.flatnonzero(candidate_ids != own) for own in query_ids]
+    for share in STEPS:
+        reading = [q for q, rows in enumerate(left) if len(rows) > k]
+        if not reading:
             break
-    scores = (queries @ candidates[open_].T).astype(np.int64)
-    # One number orders by score and then by id; the query itself comes last.
-    rank = scores * n + (n - 1 - open_)
-    rank[own[:, open_]] = np.iinfo(np.int64).min
-    take = min(k, len(open_))
-    best = np.argpartition(rank, len(open_) - take, axis=1)[:, len(open_) - take:]
-    rows = np.repeat(np.arange(len(queries)), take)
-    best = best.ravel()
-    valid = ~own[rows, open_[best]]
-    rows, best = rows[valid], best[valid]
-    return query_ids[rows], candidate_ids[open_[best]], scores[rows, best]
+        lists.read(max(1, int(share * n)))
+        for q in reading:
+            lower, upper = lists.bounds(weights[q], left[q])
+            leaders = np.argpartition(lower + upper, -k)[-k:]
+            kth = max(exact_scores(candidates[left[q][leaders]], queries[q]).min(), np.partition(lower, -k)[-k] - slack[q])
+            left[q] = left[q][upper + slack[q] >= kth]
+    found = []
+    for own, query, rows in zip(query_ids, queries, left):
+        scores = exact_scores(candidates[rows], query)
+        first = np.lexsort((candidate_ids[rows], ~scores))[:k]          # ~ turns the order round and can't overflow
+        found.append((np.full(len(first), own), candidate_ids[rows][first], scores[first]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
@@ -79,10 +84,10 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     ``vec_id`` and ``score``. Ties go to the smaller vec_id. Rows with a null in
     vec_id, vector or its components take no part; a repeated vec_id counts once,
     with its smallest vector; vectors only meet others of their length. Scores
-    beyond 2^53 raise an error. Other columns are ignored.
+    that don't fit 64 bits raise an error. Other columns are ignored.
     """
     rows = (vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
-            .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"))
+            .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
             .groupBy("vec_id").agg(F.min("vector").alias("vector"))
             .withColumn("length", F.size("vector")))
     n, n_queries = rows.agg(F.count("vec_id"), F.count_if(F.expr(is_query))).first()

@@ -28,12 +28,29 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
 
 def test_bounds_hold_and_meet_when_all_is_read():
     draw = np.random.default_rng(2)
-    x, q = draw.integers(-20, 20, (300, 8)), draw.integers(-20, 20, (11, 8))
-    for depth in (1, 40, 299):
-        lower, upper = T.list_bounds(x, q, depth)
-        assert (lower <= q @ x.T).all() and (q @ x.T <= upper).all()
-    lower, upper = T.list_bounds(x, q, 300)
-    assert (lower == upper).all()
+    x, queries, rows = draw.integers(-20, 20, (300, 8)).astype(float), draw.integers(-20, 20, (11, 8)), np.arange(5, 300)
+    lists = T.SortedLists(x)
+    for depth in (1, 40, 299, 300):
+        lists.read(depth)
+        for q in queries:
+            lower, upper = lists.bounds(q, rows)
+            assert (lower <= x[rows] @ q).all() and (x[rows] @ q <= upper).all()
+            assert depth < 300 or (lower == upper).all()
+
+
+def test_large_scores_are_exact():
+    draw = random.Random(4)
+    x = [[draw.randint(-10**9, 10**9) for _ in range(4)] for _ in range(300)]
+    x += [[v + draw.randint(0, 1) for v in x[i]] for i in range(300)]       # scores that differ in their last digits
+    ids, vectors = np.arange(600), np.array(x)
+    query, vec, score = T.best_of_block(ids, vectors, ids[:50], vectors[:50], 10)
+    want = []
+    for q in range(50):
+        best = sorted((-sum(a * b for a, b in zip(x[q], x[i])), i) for i in range(600) if i != q)[:10]
+        want += [(q, i, -less) for less, i in best]
+    assert list(zip(query.tolist(), vec.tolist(), score.tolist())) == want and max(score) > 2**60
+    with pytest.raises(OverflowError):
+        T.best_of_block(ids[:2], np.full((2, 2), 2**32), ids[:1], np.full((1, 2), 2**32), 1)
 
 
 @pytest.mark.parametrize("weights", [[1.0, 1.0, 1.0], [1.0, 3000.0, 0.7], *[

@@ -68,12 +68,12 @@ def cluster_report_lines(label_groups: DataFrame) -> DataFrame:
 
 
 def write_cluster_report(lines: DataFrame, path: str) -> None:
-    """Write the report as one text file, one line per row, in line order.
+    """Write the report as one text file in a new folder, one line per row, in line order.
 
     The report has one line per taxonomy label, so a single writer task is
     bounded by the taxonomy's size."""
     (lines.coalesce(1).sortWithinPartitions("line_no").select("line")
-          .write.mode("overwrite").text(path))
+          .write.text(path))
 
 
 def name_clusters(notes: DataFrame, domain: DataFrame) -> DataFrame:

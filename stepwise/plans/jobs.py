@@ -418,7 +418,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 30,
     """Clusters the label vectors, writes the label-to-cluster table and returns it."""
     assigned = TA.kmeans_assign(_t(spark, data_dir).label_vectors, k)
     path = out_path or work_path(spark, "label_clusters", unique=True)
-    assigned.write.mode("overwrite").parquet(path)
+    assigned.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -154,7 +154,7 @@ def predict_next_cluster(spark: SparkSession, data_dir: str, bundle: str | None
     model, cfg, k, tables = NC.load(spark, path)
     requests = Tables(spark, data_dir).prediction_requests
     target = out_path or work_path(spark, "predictions", "next_cluster", unique=True)
-    NC.predict_requests(model, cfg, k, requests, tables["class_names"]).write.mode("overwrite").parquet(target)
+    NC.predict_requests(model, cfg, k, requests, tables["class_names"]).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -278,7 +278,7 @@ def predict_next_item(spark: SparkSession, data_dir: str, bundle: str | None = N
     strengths = spark.createDataFrame([tuple(config["strengths"])], NI.STRENGTHS)
     target = out_path or work_path(spark, "predictions", "next_item", unique=True)
     NI.predict_top_k(materialize(placed.select("request_id", "top_k", *NI.CONTEXT)), tables, strengths) \
-      .write.mode("overwrite").parquet(target)
+      .write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -300,5 +300,5 @@ def build_taxonomy(spark: SparkSession, data_dir: str, k_values: range = range(1
     k = int(TA.elbow_k(TA.inertia_curve(spark, models)).where("chosen").first()["k"])
     assigned = TA.assign_clusters(vectors, models[k])
     path = out_path or work_path(spark, "taxonomy", unique=True)
-    assigned.write.mode("overwrite").parquet(path)
+    assigned.write.parquet(path)
     return spark.read.parquet(path).withColumn("k", F.lit(k))

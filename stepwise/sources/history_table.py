@@ -33,7 +33,7 @@ def dedupe_steps(steps: DataFrame) -> DataFrame:
 
 
 def write_deduplicated(steps: DataFrame, path: str) -> DataFrame:
-    dedupe_steps(steps).write.mode("overwrite").parquet(path)
+    dedupe_steps(steps).write.parquet(path)
     return steps.sparkSession.read.parquet(path)
 
 

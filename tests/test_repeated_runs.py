@@ -1,9 +1,11 @@
 """Jobs give the same result whatever ran before them."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stepwise.operators import metrics as M
-from stepwise.plans import training
+from stepwise.plans import jobs, training
 from stepwise.sources import csv_stage as CSV
 
 
@@ -29,3 +31,11 @@ def test_tuning_leaves_predictions_alone(spark, sf_dir, scratch, monkeypatch):
     assert first.count() > 0 and spark.read.parquet(f"{scratch}/first").count() == first.count()
     digest = lambda frame: frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
     assert digest(first) == digest(second)
+
+
+def test_results_never_replace_what_a_folder_holds(spark, sf_dir, scratch):
+    spark.range(3).write.parquet(f"{scratch}/taken")
+    for job in (jobs.kmeans_assign, jobs.refresh_taxonomy, jobs.write_cluster_report):
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            job(spark, sf_dir, out_path=f"{scratch}/taken")
+    assert spark.read.parquet(f"{scratch}/taken").count() == 3

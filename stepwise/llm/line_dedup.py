@@ -17,14 +17,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm.batches import slices
 from stepwise.llm.skew import join_counted
 
-#: Filters are sent to every task up to this size; beyond it, all lines take the exact look-up.
-MAX_FILTER_BYTES = 64 << 20
+#: References that meet one copy of their shard's filter.
+PART_ROWS = 1_000_000
 
 
 class CuckooFilter:
@@ -159,8 +159,7 @@ class LineIndex:
             was = self._spark.read.parquet(old_repeated).select("line_key", F.lit(-1).alias("change"))
             now = now.unionAll(was).groupBy("line_key").agg(F.sum("change").cast("int").alias("change"))
             filters = self._spark.read.parquet(old_filters)
-        last_byte = F.conv(F.hex(F.substring("line_key", 16, 1)), 16, 10).cast("int")
-        (now.withColumn("shard", last_byte % self._shards).groupBy("shard")
+        (now.withColumn("shard", self._shard()).groupBy("shard")
                 .cogroup(filters.groupBy("shard"))
                 .applyInPandas(_updated_filter, "shard int, filter binary")
                 .write.parquet(self._filters))
@@ -176,48 +175,58 @@ class LineIndex:
         ``n_docs`` and ``last_doc``, the largest doc_id that holds it."""
         return self._spark.read.parquet(self._repeated)
 
-    def _maybe_repeated(self) -> DataFrame:
-        """References whose line passes its shard's filter: all those of
-        repeated lines and very few others."""
-        held = self._counted()
-        stored = self._spark.read.parquet(self._filters)
-        size = stored.agg(F.sum(F.length("filter"))).first()[0] or 0
-        if size > MAX_FILTER_BYTES:
-            return held
-        shards = self._shards
-        filters = self._spark.sparkContext.broadcast({r.shard: bytes(r.filter) for r in stored.collect()})
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = {k: CuckooFilter.from_bytes(v) for k, v in filters.value.items()}
-            for batch in batches:
-                hashes, last = _hashes(batch.column(0).to_pylist())
-                hit = np.zeros(len(hashes), bool)
-                for shard, members in known.items():
-                    own = np.flatnonzero(last % shards == shard)
-                    hit[own] = members.contains(hashes[own])
-                yield batch.filter(pa.array(hit))
-
-        return held.mapInArrow(run, held.schema)
+    def _shard(self) -> Column:
+        return F.conv(F.hex(F.substring("line_key", 16, 1)), 16, 10).cast("int") % self._shards
+
+    def _maybe_repeated(self, sizes: dict[int, int]) -> DataFrame:
+        """Like ``_counted``, but only for lines that pass their shard's filter:
+        all repeated ones and very few others. ``sizes`` has the shards' numbers
+        of references; a large shard is dealt to several tasks, each with a copy
+        of the filter, which comes before the references."""
+        parts = F.element_at(F.array(*[F.lit(1 + sizes.get(shard, 0) // PART_ROWS) for shard in range(self._shards)]),
+                             F.col("shard") + 1)
+        references = self._spark.read.parquet(*self._references).withColumn("shard", self._shard()).withColumn(
+            "part", F.pmod(F.xxhash64("line_key", "doc_id"), parts).cast("int"))
+        filters = self._spark.read.parquet(self._filters).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        met = (filters.unionByName(references, allowMissingColumns=True).repartition("shard", "part")
+               .sortWithinPartitions("shard", "part", F.col("filter").isNull())
+               .select("filter", "line_key", "doc_id", "sign"))
+        return (met.mapInArrow(_passing, "line_key binary, doc_id long, sign int")
+                .groupBy("line_key", "doc_id").agg(F.sum("sign").alias("n"))
+                .where("n > 0").select("line_key", "doc_id"))
 
     def dropped(self) -> DataFrame:
         """``doc_id`` and ``dropped``, the keys of the lines it loses: those of
         repeated lines of which it isn't the last holder."""
-        held = self._maybe_repeated()
-        total = self._spark.read.parquet(*self._references).count()
-        return (join_counted(held, self.repeated(), "line_key", total, "n_docs")
+        sizes = dict(self._spark.read.parquet(*self._references).groupBy(self._shard()).count().collect())
+        return (join_counted(self._maybe_repeated(sizes), self.repeated(), "line_key", sum(sizes.values()), "n_docs")
                 .where("doc_id != last_doc")
                 .groupBy("doc_id").agg(F.collect_list("line_key").alias("dropped")))
 
 
-def _hashes(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """First eight bytes of each key as a number, and its last byte."""
-    data = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, 16)
-    return data[:, :8].copy().view(np.uint64)[:, 0], data[:, 15]
+def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """References that pass the last filter before them."""
+    members = None
+    for batch in batches:
+        filters = batch.column(0)
+        starts = np.flatnonzero(filters.is_valid().to_numpy(zero_copy_only=False)).tolist()
+        for start, end in zip([-1, *starts], [*starts, len(batch)]):
+            if start >= 0:
+                members = CuckooFilter.from_bytes(filters[start].as_py())
+            own = batch.slice(start + 1, end - start - 1)
+            if len(own) and members:
+                hashes = _hashes(own.column(1).to_pylist())
+                yield own.select([1, 2, 3]).filter(pa.array(members.contains(hashes)))
+
+
+def _hashes(keys: list[bytes]) -> np.ndarray:
+    """First eight bytes of each key as a number."""
+    return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)[:, 0]
 
 
 def _updated_filter(key, lines: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     """A shard's filter after its lines changed: 1 new, 0 as before, -1 gone."""
-    hashes, _ = _hashes(lines["line_key"].tolist())
+    hashes = _hashes(lines["line_key"].tolist())
     change = lines["change"].to_numpy()
     members = CuckooFilter.from_bytes(stored["filter"][0]) if len(stored) else None
     if members:

@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
+from stepwise.llm import line_dedup as D
 from stepwise.llm import simhash as S
 from stepwise.llm.line_dedup import CuckooFilter, LineIndex, drop_repeated_lines
 from stepwise.session import work_path
@@ -32,7 +34,9 @@ def lines_left(rows, counted):
     return sorted(out, key=str)
 
 
-def test_lines_and_their_return_after_a_deletion(spark, odd_documents, no_documents):
+@pytest.mark.parametrize("part_rows", [D.PART_ROWS, 7])
+def test_lines_and_their_return_after_a_deletion(spark, odd_documents, no_documents, monkeypatch, part_rows):
+    monkeypatch.setattr(D, "PART_ROWS", part_rows)
     rows = [tuple(r) for r in odd_documents.select("doc_id", "text").collect()]
     index = LineIndex(spark, work_path(spark, "test_lines", unique=True), shards=3)
     index.insert(odd_documents.where("doc_id < 60"))

@@ -2,10 +2,10 @@
 
 Each dimension is a list of the candidates sorted by value. A query reads every
 list from its best end, step by step. What it has read, and where it stands,
-bound each candidate's score from below and above. The leaders' scores are
+bound each candidate's score from below and above. The scores of the leaders are
 settled on the way; a candidate whose upper bound is below the k-th of them is
-out. A query stops when no more than k candidates are left or the next step is the
-last, and then settles the scores of those left, which are its own few.
+out. A query stops reading once few candidates are left, and then settles their
+scores. Queries that are still reading draw their bounds together.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATES, QUERIES = 8192, 1024                # vectors that meet in a task
-STEPS = (0.3, 0.5, 0.6, 0.7, 0.8, 0.9)          # shares of the lists after which bounds are drawn
+CANDIDATES, QUERIES = 8192, 1024        # vectors that meet in a task
+STEPS = (0.5, 0.75, 0.875)              # shares of the lists after which bounds are drawn
+TOGETHER = 64                           # queries that draw their bounds at once
+FEW = 10                                # times k candidates are settled without reading on
 
 
 class SortedLists:
@@ -34,11 +36,12 @@ class SortedLists:
         self._high, self._low = np.maximum(x, last_high), np.minimum(x, last_low)
         self._least, self._most = np.where(x >= last_high, x, self._sorted[0]), np.where(x <= last_low, x, self._sorted[-1])
 
-    def bounds(self, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least and greatest possible scores of some candidates. Lists with a
-        positive weight are read from the top, the others from the bottom."""
-        up, down = np.maximum(query, 0), np.minimum(query, 0)
-        return self._least[rows] @ up + self._most[rows] @ down, self._high[rows] @ up + self._low[rows] @ down
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest possible score of every query (row) with every
+        candidate. Lists with a positive weight are read from the top, the
+        others from the bottom."""
+        up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+        return up @ self._least.T + down @ self._most.T, up @ self._high.T + down @ self._low.T
 
 
 def exact_scores(candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -54,20 +57,25 @@ def best_of_block(candidate_ids: np.ndarray, candidates: np.ndarray, query_ids:
     """Query ids, candidate ids and scores of each query's k best candidates
     other than itself; ties go to the smaller id."""
     n, width = candidates.shape
-    lists, weights = SortedLists(candidates.astype(float)), queries.astype(float)
-    # More than bounds can be off by rounding.
-    slack = np.abs(weights).max(1, initial=0) * float(np.abs(candidates.astype(float)).max(initial=0)) * width**2 * 2.0**-50
+    # Bounds are drawn from short floats between -1 and 1; they are off by less than the slack.
+    largest, heaviest = (max(1.0, np.abs(x.astype(float)).max(initial=0)) for x in (candidates, queries))
+    lists, weights = SortedLists((candidates / largest).astype(np.float32)), (queries / heaviest).astype(np.float32)
+    slack = (width + 1)**2 * 2.0**-22
     left = [np.flatnonzero(candidate_ids != own) for own in query_ids]
-    for share in STEPS:
-        reading = [q for q, rows in enumerate(left) if len(rows) > k]
-        if not reading:
+    for share in STEPS if n > k else ():
+        reading = np.flatnonzero([len(rows) > FEW * k for rows in left])
+        if not len(reading):
             break
         lists.read(max(1, int(share * n)))
-        for q in reading:
-            lower, upper = lists.bounds(weights[q], left[q])
-            leaders = np.argpartition(lower + upper, -k)[-k:]
-            kth = max(exact_scores(candidates[left[q][leaders]], queries[q]).min(), np.partition(lower, -k)[-k] - slack[q])
-            left[q] = left[q][upper + slack[q] >= kth]
+        for start in range(0, len(reading), TOGETHER):
+            some = reading[start:start + TOGETHER]
+            lower, upper = lists.bounds(weights[some])
+            own = query_ids[some, None] == candidate_ids
+            lower[own] = upper[own] = -np.inf
+            leaders = np.argpartition(lower + upper, n - k, axis=1)[:, n - k:]
+            for q, first, most in zip(some, leaders, upper):
+                kth = exact_scores(candidates[first], queries[q]).min() / largest / heaviest
+                left[q] = np.flatnonzero(most >= kth - slack)
     found = []
     for own, query, rows in zip(query_ids, queries, left):
         scores = exact_scores(candidates[rows], query)

@@ -28,14 +28,13 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
 
 def test_bounds_hold_and_meet_when_all_is_read():
     draw = np.random.default_rng(2)
-    x, queries, rows = draw.integers(-20, 20, (300, 8)).astype(float), draw.integers(-20, 20, (11, 8)), np.arange(5, 300)
+    x, q = draw.integers(-20, 20, (300, 8)), draw.integers(-20, 20, (11, 8))
     lists = T.SortedLists(x)
     for depth in (1, 40, 299, 300):
         lists.read(depth)
-        for q in queries:
-            lower, upper = lists.bounds(q, rows)
-            assert (lower <= x[rows] @ q).all() and (x[rows] @ q <= upper).all()
-            assert depth < 300 or (lower == upper).all()
+        lower, upper = lists.bounds(q)
+        assert (lower <= q @ x.T).all() and (q @ x.T <= upper).all()
+    assert (lower == upper).all()
 
 
 def test_large_scores_are_exact():

@@ -98,8 +98,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = BASE_RULES + FORMAT_RULES
     found = find_secrets(table(spark, data_dir, "documents"), rules)
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_RULES))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-              for kind, rule in enumerate(BASE_RULES)]
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{rule.kind}") for kind, rule in enumerate(BASE_RULES)]
     return found.select("doc_id", *counts, F.sha2(as_text(base, rules), 256).alias("base_sha256"),
                         as_text(F.col("spans"), rules).alias("spans"))
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from stepwise.llm import corpus_jobs as CJ
 from stepwise.llm import quality_rules as Q
 from stepwise.llm import secret_scan as SS
 from stepwise.llm import url_filter as U
@@ -45,6 +46,16 @@ def test_secrets_equal_a_plain_search(spark, odd_documents, no_documents):
         any(kind == 2 for _, kind, _ in own) for own in rows.values())
 
 
+def test_secrets_are_counted_by_kind(spark, scratch):
+    """All credentials here are made up for the test."""
+    access, digits = "AKIA" + "ABCD1234" * 2, "0123456789ab" * 2
+    texts = [f'token = "{digits}"', f"{access} {access}", f"{digits} {access} password=abcdef secret: ghijkl", None, "plain"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = CJ.document_secrets(spark, scratch).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in rows} == {
+        0: (1, 0, 1), 1: (0, 2, 0), 2: (2, 1, 1), 3: (0, 0, 0), 4: (0, 0, 0)}
+
+
 def test_trigram_queries():
     assert SS.trigram_query("[0-9a-f]{24,}") == []
     assert SS.trigram_query("AKIA[A-Z0-9]+") == [[{"aki", "kia"}]]

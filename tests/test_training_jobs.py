@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepwise.models import next_item as NI
+from stepwise.operators import samples as S
 from stepwise.operators import taxonomy as TA
 from stepwise.plans import training as TR
+from stepwise.sources.tables import Tables
 
 
 def test_every_marked_epoch_of_the_title_model_is_saved(spark, sf_dir, scratch):
@@ -47,6 +49,22 @@ def test_taxonomy_takes_the_best_of_ten_starts(spark, sf_dir, monkeypatch):
     assert labels.count() == vectors.count() == vectors.select("preferred_label").distinct().count()
 
 
+def test_first_usable_texts_equal_those_of_all_cleaned_rows(spark, sf_dir, odd_dir):
+    """Rows made up for the test: labels whose first rows have no text, and repeated and missing row ids."""
+    made = [(1, "a", "the", "of"), (2, "a", "oak", "tree"), (3, "a", "late", "one"), (4, "b", None, None), (2, "b", "stone", None),
+            (None, "b", "!", ""), (5, "c", "!", "a"), (6, "", "no", "label"), (7, None, "no", "label"), (8, "d", "river", "bank"),
+            (8, "d", "river", "arm"), (8, "a", "", "pine")]
+    rows = spark.createDataFrame([(*r, "train") for r in made] + [(0, "d", "held", "out", "test")],
+                                 "row_id long, preferred_label string, job_title_occ string, job_description_cp string, split string")
+    for steps in (rows, *(Tables(spark, folder).career_steps for folder in (sf_dir, odd_dir))):
+        got, want = S.first_usable_text(steps), S.representative_text(S.filter_usable_rows(steps))
+        assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+
+
+def test_texts_are_embedded_from_saved_rows(spark, sf_dir):
+    assert TR.embed_text(spark, sf_dir).inputFiles() == []
+
+
 def test_every_term_has_a_dimension_of_its_own(spark):
     texts = spark.createDataFrame([("a", "tree stone"), ("b", "stone river"), ("c", "lamp")], "preferred_label string, text string")
     vectors = {r.preferred_label: r.embedding for r in TR.EN.embed_text(texts).collect()}

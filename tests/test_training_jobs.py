@@ -65,6 +65,16 @@ def test_texts_are_embedded_from_saved_rows(spark, sf_dir):
     assert TR.embed_text(spark, sf_dir).inputFiles() == []
 
 
+def test_few_vectors_are_clustered_in_few_tasks(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(TA.KMeans, "fit", lambda self, feats, fit=TA.KMeans.fit: seen.append(feats.rdd.getNumPartitions()) or fit(self, feats))
+    vectors = spark.range(40).select(F.array(F.col("id") % 7, F.col("id") % 5).cast("array<float>").alias("embedding")).repartition(8)
+    assert TA.kmeans_fits(vectors, [3], [1])[3].getK() == 3
+    monkeypatch.setattr(TA, "PART_VALUES", 20)
+    TA.kmeans_fits(vectors, [3], [1])
+    assert seen == [1, 4]
+
+
 def test_every_term_has_a_dimension_of_its_own(spark):
     texts = spark.createDataFrame([("a", "tree stone"), ("b", "stone river"), ("c", "lamp")], "preferred_label string, text string")
     vectors = {r.preferred_label: r.embedding for r in TR.EN.embed_text(texts).collect()}

@@ -85,6 +85,12 @@ def test_similar_careers_of_odd_tables(spark, odd_dir):
     assert rows and all(0 < r.similarity <= 1 and r.common > 0 for r in rows)
 
 
+def test_stop_words_are_looked_up_in_a_set(spark, capsys):
+    spark.createDataFrame([("the oak",)], "t string").select(normalize_text("t")).explain()
+    plan = capsys.readouterr().out
+    assert "INSET" in plan and "array_contains" not in plan
+
+
 def test_matching_is_the_best_of_all():
     draw = np.random.default_rng(1)
     for shape in [(1, 1), (3, 5), (5, 3), (5, 5)] * 20:

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,17 @@ def test_similar_careers_equal_a_search_by_hand(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == want and len(want) > 500
 
 
+def test_a_common_title_does_not_compare_everyone_who_held_it(monkeypatch):
+    compared, plain = [], SM.common_lengths
+    monkeypatch.setattr(SM, "common_lengths", lambda history, careers, lengths: (
+        compared.append(len(careers)), plain(history, careers, lengths))[1])
+    careers = pa.table({"entity_id": range(5000), "inputs": [["cook", *["other"] * (p % 3)] for p in range(4999)] + [["baker", "cook"]]})
+    requests = pa.table({"request_id": [1], "person_id": [3], "k": [3], "titles": [["baker", "cook"]]})
+    best = SM._best_of_block(requests, careers).to_pylist()
+    assert [(r["entity_id"], r["common"]) for r in best] == [(4999, 2), (0, 1), (6, 1)]
+    assert sum(compared) <= 10
+
+
 def test_similar_careers_of_odd_tables(spark, odd_dir):
     rows = jobs.similar_careers(spark, odd_dir).collect()
     assert rows and all(0 < r.similarity <= 1 and r.common > 0 for r in rows)

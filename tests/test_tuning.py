@@ -44,6 +44,15 @@ def test_configurations_stop_early_and_the_best_weights_are_kept(spark, monkeypa
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def test_more_samples_make_larger_blocks_not_more_copies_of_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(EP, "BLOCK", 10)
+    monkeypatch.setattr(EP, "BLOCKS", 4, raising=False)
+    folder = work_path(spark, "test_epochs", unique=True)
+    EP.train(planted(spark, 600), 4, [EP.EpochConfig()], folder, epochs=1)
+    copies = spark.read.parquet(f"{folder}/epoch_1").where("term is not null").groupBy("term").count()
+    assert copies.agg(F.max("count")).first()[0] == 4
+
+
 def test_splits_other_than_train_and_validation_are_not_read(spark):
     samples = planted(spark, 300)
     folders = [work_path(spark, "test_epochs", unique=True) for _ in range(2)]

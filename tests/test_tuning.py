@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from stepwise.models import epochs as EP
 from stepwise.models import next_cluster as NC
@@ -53,6 +54,22 @@ def test_more_samples_make_larger_blocks_not_more_copies_of_the_weights(spark, m
     assert copies.agg(F.max("count")).first()[0] == 4
 
 
+def test_passes_leave_the_samples_where_they_are(spark, monkeypatch):
+    plans, apply = [], PandasCogroupedOps.applyInArrow
+
+    def watched(self, *args):
+        out = apply(self, *args)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watched)
+    EP.train(planted(spark, 300), 4, [EP.EpochConfig()], work_path(spark, "test_epochs", unique=True), epochs=2)
+    assert len(plans) == 3
+    for plan in plans:
+        samples = plan[plan.index("FlatMapCoGroupsInArrow"):plan.index("InMemoryTableScan")]
+        assert "Exchange" not in samples
+
+
 def test_splits_other_than_train_and_validation_are_not_read(spark):
     samples = planted(spark, 300)
     folders = [work_path(spark, "test_epochs", unique=True) for _ in range(2)]

@@ -107,6 +107,24 @@ def test_next_item_learns_order(spark, item_data):
     assert all(r.val_accuracy == r.val_f1 == 1.0 and r.val_loss > 0 for r in log)
 
 
+def test_histories_are_grouped_by_sums_for_each_centre_not_by_feature_rows(spark, capsys):
+    rng = random.Random(3)
+    features = {i: [rng.uniform(-1, 1) for _ in range(6)] for i in range(1, 9)}
+    table = spark.createDataFrame(list(features.items()), "id int, features array<double>").coalesce(1)
+    groups = NI.fit_groups(table, NI.ItemConfig(groups=3))
+    histories = {n: [rng.randint(1, 8) for _ in range(n % 5)] for n in range(40)}
+    samples = spark.createDataFrame(list(histories.items()), "entity_id long, input_ids array<int>")
+    placed = NI.add_context(samples, table, groups)
+    centres = groups.stages[0].clusterCenters()
+    for r in placed.collect():
+        items = histories[r.entity_id]
+        mean = [sum(features[i][d] for i in items) / max(len(items), 1) for d in range(6)]
+        distances = [sum((a - b) ** 2 for a, b in zip(mean, centre)) for centre in centres]
+        assert r.group == distances.index(min(distances)) and r.last_id == (items or [0])[-1]
+    placed.explain()
+    assert "features" not in capsys.readouterr().out
+
+
 def test_epochs_are_judged_by_distinct_cases_whatever_the_number_of_samples(spark, item_data, monkeypatch):
     handed, predict = [], NI.predict
     monkeypatch.setattr(NI, "predict", lambda cases, *args: handed.append(cases.count()) or predict(cases, *args))
